@@ -21,6 +21,15 @@ from termspace.session import broadcast_if_small
 
 DEFAULT_K = 10
 EXACT_SUM = "decimal(38,18)"
+# Scores are ordered at 1e-9: documents whose scores are mathematically equal
+# but differ in their terms can still land an ulp apart, and the path, not
+# rounding noise, must decide their order.
+RANK_DIGITS = 9
+
+
+def rank_order(score_col: str, doc_key: str) -> list[Column]:
+    """Ordering of ranked results: score descending at RANK_DIGITS, then doc_key."""
+    return [F.round(F.col(score_col), RANK_DIGITS).desc(), F.col(doc_key).asc()]
 
 
 def latest_ok_pages(crawl_pages: DataFrame, html_only: bool = False) -> DataFrame:
@@ -113,7 +122,7 @@ def rank_within(scores: DataFrame, key: str, k: int | Column, doc_key: str = "pa
     only the best k per key in each partition before the shuffle, so a
     query matching most of the corpus never sorts all its matches in one task.
     """
-    order = Window.partitionBy(key).orderBy(F.col(score_col).desc(), F.col(doc_key).asc())
+    order = Window.partitionBy(key).orderBy(*rank_order(score_col, doc_key))
     limit = F.lit(k) if isinstance(k, int) else k
     ranked = scores.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= limit)
@@ -121,8 +130,8 @@ def rank_within(scores: DataFrame, key: str, k: int | Column, doc_key: str = "pa
 
 def rank_single(scores: DataFrame, k: int, doc_key: str = "path", score_col: str = "score") -> DataFrame:
     """Top k of a single query: a take-ordered, then ranks 1..k over those k rows."""
-    top = scores.orderBy(F.col(score_col).desc(), F.col(doc_key).asc()).limit(k)
-    order = Window.orderBy(F.col(score_col).desc(), F.col(doc_key).asc())
+    top = scores.orderBy(*rank_order(score_col, doc_key)).limit(k)
+    order = Window.orderBy(*rank_order(score_col, doc_key))
     return top.withColumn("rank", F.row_number().over(order).cast("int"))
 
 

@@ -21,8 +21,6 @@ from termspace.plans.index_build import Index, corpus_index
 from termspace.session import BROADCAST_ROW_LIMIT, broadcast_if_small, new_run_dir
 from termspace.sources import tables as src
 
-# Default keyword query of the search jobs.
-DEFAULT_QUERY = "licence license software free"
 # Default link prefix: a result's link is prefix + name + '?op=OPEN'.
 DEFAULT_URL_PREFIX = "/webhdfs/v1/corpus/"
 # Queries with at most this many distinct terms filter the postings scan by
@@ -66,6 +64,31 @@ def _present(index: Index, ranked: DataFrame, url_prefix: str | None, k: int) ->
     return joined.select(*cols, F.col("score"), F.col("snippet"))
 
 
+def popular_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row (text) frame: the keyword text asked by the most distinct requests.
+
+    The default query of the single-query jobs, so that they follow what the
+    log's users actually search for; ties go to the smaller text.
+    """
+    log = src.read_search_log(spark, tables_dir)
+    asked = (
+        log.where((F.col("mode") == "keywords") & (F.col("query_text") != ""))
+        .select("request_id", "query_text").dropDuplicates(["request_id"])
+    )
+    counts = asked.groupBy("query_text").agg(F.count(F.lit(1)).alias("n"))
+    return counts.orderBy(F.col("n").desc(), F.col("query_text").asc()).limit(1).select(F.col("query_text").alias("text"))
+
+
+POPULAR_KEYWORDS_SQL = """(SELECT query_text FROM (SELECT DISTINCT request_id, query_text FROM search_log
+    WHERE mode = 'keywords' AND query_text <> '') GROUP BY query_text ORDER BY count(*) DESC, query_text LIMIT 1)"""
+
+
+def _query_frame(spark: SparkSession, tables_dir: str, query: str | None) -> DataFrame:
+    if query is None:
+        return popular_keywords(spark, tables_dir)
+    return spark.createDataFrame([(query,)], "text string")
+
+
 def search_text(index: Index, text: DataFrame, k: int = 10, url_prefix: str | None = DEFAULT_URL_PREFIX,
                 cosine: bool = False) -> DataFrame:
     """Rank the index against the single query text in `text` (a one-row frame)."""
@@ -79,11 +102,14 @@ def search_text(index: Index, text: DataFrame, k: int = 10, url_prefix: str | No
     return _present(index, sx.rank_single(scores, k), url_prefix, k)
 
 
-def keyword_search(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY, k: int = 10,
+def keyword_search(spark: SparkSession, tables_dir: str, query: str | None = None, k: int = 10,
                    list_name: str = "default", url_prefix: str = DEFAULT_URL_PREFIX) -> DataFrame:
-    """The k best documents for a keyword query: rank, path, name, url, score, snippet."""
+    """The k best documents for a keyword query: rank, path, name, url, score, snippet.
+
+    Without a query, the log's most requested keyword text is searched.
+    """
     index = corpus_index(spark, tables_dir, list_name)
-    text = spark.createDataFrame([(query,)], "text string")
+    text = _query_frame(spark, tables_dir, query)
     return search_text(index, text, k, url_prefix)
 
 
@@ -108,25 +134,25 @@ qw AS (SELECT qtf.term, qtf.qtf, s.idf, qtf.qtf * s.idf AS w FROM qtf JOIN term_
 sc AS (SELECT p.path, CAST(sum(CAST(p.tf * qw.qtf * qw.idf * qw.idf AS DECIMAL(38,18))) AS DOUBLE) AS dot
        FROM postings p JOIN qw USING (term) GROUP BY p.path){norms},
 scored AS (SELECT sc.path, CAST({score} AS DOUBLE) AS score FROM sc{joins}),
-ranked AS (SELECT path, score, CAST(row_number() OVER (ORDER BY score DESC, path) AS INTEGER) AS rank
+ranked AS (SELECT path, score, CAST(row_number() OVER (ORDER BY round(score, 9) DESC, path) AS INTEGER) AS rank
            FROM scored WHERE score > 0)
 SELECT r.rank, r.path, d.name, {url} r.score, substring(regexp_replace(t.text, '[\r\n]', '', 'g'), 1, 500) AS snippet
 FROM ranked r JOIN manifest d ON d.path = r.path JOIN documents t ON t.path = r.path
 WHERE r.rank <= {k}"""
 
 
-KEYWORD_SEARCH_SQL = single_query_sql(_sql_str(DEFAULT_QUERY))
+KEYWORD_SEARCH_SQL = single_query_sql(POPULAR_KEYWORDS_SQL)
 
 
-def cosine_search(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY, k: int = 10,
+def cosine_search(spark: SparkSession, tables_dir: str, query: str | None = None, k: int = 10,
                   list_name: str = "default") -> DataFrame:
     """Keyword search ranked by cosine similarity: rank, path, name, score, snippet."""
     index = corpus_index(spark, tables_dir, list_name)
-    text = spark.createDataFrame([(query,)], "text string")
+    text = _query_frame(spark, tables_dir, query)
     return search_text(index, text, k, None, cosine=True)
 
 
-COSINE_SEARCH_SQL = single_query_sql(_sql_str(DEFAULT_QUERY), url_prefix=None, cosine=True)
+COSINE_SEARCH_SQL = single_query_sql(POPULAR_KEYWORDS_SQL, url_prefix=None, cosine=True)
 
 
 def document_as_query_search(spark: SparkSession, tables_dir: str, path: str | None = None,
@@ -246,19 +272,23 @@ QUERY_WEIGHTS_SQL = f"""WITH {_request_ctes()}
 SELECT q.query_id, q.term, q.qtf, q.qtf * s.idf AS weight FROM qtokens q JOIN term_stats s USING (term)"""
 
 
-def dense_query_vector(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY,
+def dense_query_vector(spark: SparkSession, tables_dir: str, query: str | None = None,
                        list_name: str = "default") -> DataFrame:
-    """One row per vocabulary term: term_id, term and the query's count of it (0 if absent)."""
+    """One row per vocabulary term: term_id, term and the query's count of it (0 if absent).
+
+    The query's distinct terms are counted and broadcast only under the row
+    limit; a query the size of a book joins by shuffle instead.
+    """
     index = corpus_index(spark, tables_dir, list_name)
     vocab = mx.term_ordinals(index.term_stats)
-    qtf = _one_query(spark, spark.createDataFrame([(query,)], "text string")).select("term", "qtf")
-    return vocab.join(F.broadcast(qtf) if len(query) <= 10 * BROADCAST_ROW_LIMIT else qtf, "term", "left").select(
+    qtf = _one_query(spark, _query_frame(spark, tables_dir, query)).select("term", "qtf")
+    return vocab.join(broadcast_if_small(qtf), "term", "left").select(
         "term_id", "term", F.coalesce("qtf", F.lit(0)).cast("long").alias("qtf")
     )
 
 
 DENSE_QUERY_VECTOR_SQL = f"""WITH {corpus_ctes()},
-q AS (SELECT {QUERY_TERMS.replace('text', _sql_str(DEFAULT_QUERY))} AS terms),
+q AS (SELECT {QUERY_TERMS.replace('text', POPULAR_KEYWORDS_SQL)} AS terms),
 qtf AS (SELECT term, CAST(count(*) AS BIGINT) AS qtf FROM (SELECT unnest(terms) AS term FROM q) GROUP BY term)
 SELECT v.term_id, v.term, CAST(coalesce(qtf.qtf, 0) AS BIGINT) AS qtf FROM vocabulary v LEFT JOIN qtf USING (term)"""
 
@@ -304,7 +334,7 @@ scores AS (
 BATCH_SEARCH_REQUESTS_SQL = f"""WITH {_batch_sql_ctes()},
 ranked AS (
     SELECT s.query_id, s.path, s.score, q.k,
-           CAST(row_number() OVER (PARTITION BY s.query_id ORDER BY s.score DESC, s.path) AS INTEGER) AS rank
+           CAST(row_number() OVER (PARTITION BY s.query_id ORDER BY round(s.score, 9) DESC, s.path) AS INTEGER) AS rank
     FROM scores s JOIN queries q USING (query_id) WHERE s.score > 0
 )
 SELECT query_id AS request_id, rank, path, score FROM ranked WHERE rank <= k"""
