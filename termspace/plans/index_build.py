@@ -68,7 +68,10 @@ class Index:
     n_docs: int
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.root}/{name}")
+        # Updated indexes keep manifest and postings in one folder per batch;
+        # the batch column found in the folder names is not part of the table.
+        schema = TABLES[name]
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}").select(*schema.fieldNames())
 
     @property
     def manifest(self) -> DataFrame:
@@ -136,6 +139,27 @@ def count_accepted(spark: SparkSession, manifest_paths: list[str]) -> int:
     return spark.read.schema(MANIFEST).parquet(*manifest_paths).where(F.col("accepted")).count()
 
 
+def write_batch(spark: SparkSession, versions: DataFrame, stop: DataFrame, root: str, batch: int) -> None:
+    """Write the manifest rows and postings of one batch of new document versions.
+
+    Both go to `batch=<batch>` folders, replacing whatever an earlier attempt
+    of the same batch left there, so a retried batch never counts twice.
+    """
+    tokenized = tokenized_documents(versions).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        manifest_rows(tokenized).write.mode("overwrite").parquet(f"{root}/manifest/batch={batch}")
+        write_postings(idx.term_frequencies(bag_tokens(tokenized, stop)), f"{root}/postings/batch={batch}")
+    finally:
+        tokenized.unpersist()
+
+
+def refresh_statistics(spark: SparkSession, root: str) -> Index:
+    """Recompute N, df and idf over every batch of the index, after its postings are written."""
+    n_docs = count_accepted(spark, [f"{root}/manifest"])
+    write_term_stats(spark, root, [f"{root}/postings"], n_docs)
+    return Index(spark, root, n_docs)
+
+
 def build_index(spark: SparkSession, doc_files: DataFrame, stop_list: DataFrame, root: str) -> Index:
     """Build the index of the listed files into `root` and open it.
 
