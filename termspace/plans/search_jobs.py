@@ -309,6 +309,11 @@ def _batch_results(index: Index, keyed: DataFrame) -> DataFrame:
     return requests.join(ranked, "qkey").where(F.col("rank") <= F.col("k")).select("request_id", "rank", "path", "score")
 
 
+def answer_requests(index: Index, search_log: DataFrame, documents: DataFrame, pages: DataFrame) -> DataFrame:
+    """request_id, rank, path, score of each distinct request in `search_log` rows."""
+    return _batch_results(index, _keyed(sx.make_queries(search_log, documents, pages)))
+
+
 def batch_search_requests(spark: SparkSession, tables_dir: str, list_name: str = "default",
                           out_dir: str | None = None) -> DataFrame:
     """Every distinct logged request answered once: request_id, rank, path, score.

@@ -77,6 +77,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """Source path for streaming a table: a glob, so that a table kept as a single
+    file streams like a folder of part files (a plain file path is refused)."""
+    return table_path(tables_dir, name) + "*"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table of `tables_dir` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
