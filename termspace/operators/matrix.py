@@ -7,7 +7,7 @@ with every term in a join; they are opt-in, as their size is N x V.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termspace.operators.ordinals import dense_ordinals
@@ -50,32 +50,26 @@ def assemble_vectors(cells: DataFrame, docs: DataFrame, size: int, value_type: s
     )
 
 
-def densify(vectors: DataFrame, size: int) -> DataFrame:
-    """doc_index and weights: the dense array of `size` values, 0.0 where absent."""
-    as_map = F.map_from_arrays("indices", "values")
-    dense = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.lit(size - 1).cast("long")),
-        lambda j: F.coalesce(F.element_at(as_map, j), F.lit(0.0)).cast("double"),
-    ) if size > 0 else F.array().cast("array<double>")
-    return vectors.select("doc_index", dense.alias("weights"))
+def dense_array(indices: Column, values: Column, size: int, value_type: str = "double") -> Column:
+    """The dense array of `size` values from ascending sparse indices and their values.
 
+    Built in one pass as runs of zeros between the entries: entry k is
+    preceded by indices[k] - indices[k-1] - 1 zeros, and the last run fills
+    up to `size`. Linear in size + entries; no per-position lookup.
+    """
+    zero = F.lit(0).cast(value_type)
+    empty = F.array().cast(f"array<{value_type}>")
+    nnz = F.size(indices)
 
-def inverted_lists(cells: DataFrame, vocab: DataFrame, block_size: int = 1 << 16) -> DataFrame:
-    """term_id, term, doc_indices (ascending) and df for every vocabulary term.
+    def run(k: Column) -> Column:
+        start = F.when(k == 0, F.lit(0).cast("long")).otherwise(F.get(indices, k - 1) + 1)
+        end = F.when(k == nnz, F.lit(size).cast("long")).otherwise(F.get(indices, k))
+        value = F.when(k < nnz, F.array(F.get(values, k).cast(value_type))).otherwise(empty)
+        return F.concat(F.array_repeat(zero, (end - start).cast("int")), value)
 
-    Two levels: documents are first gathered per (term, range of doc_index)
-    and sorted there in parallel, then each term only concatenates its
-    already sorted blocks in block order. A term present in most documents
-    therefore never sorts its whole list in one task.
-    """
-    blocked = cells.withColumn("_block", F.floor(F.col("doc_index") / F.lit(block_size)))
-    per_block = blocked.groupBy("term_id", "_block").agg(
-        F.sort_array(F.collect_list("doc_index")).alias("_docs")
-    )
-    merged = per_block.groupBy("term_id").agg(
-        F.sort_array(F.collect_list(F.struct("_block", "_docs"))).alias("_parts")
-    )
-    lists = merged.select("term_id", F.flatten(F.transform("_parts", lambda p: p["_docs"])).alias("doc_indices"))
-    return vocab.join(lists, "term_id").select(
-        "term_id", "term", "doc_indices", F.size("doc_indices").cast("long").alias("df")
-    )
+    return F.flatten(F.transform(F.sequence(F.lit(0), nnz), run))
+
+
+def densify(vectors: DataFrame, size: int) -> DataFrame:
+    """doc_index and weights: the dense array of `size` values, 0.0 where absent."""
+    return vectors.select("doc_index", dense_array(F.col("indices"), F.col("values"), size).alias("weights"))
