@@ -4,11 +4,12 @@ A score is the dot product of the query's and the document's TF-IDF vectors:
 sum over shared terms of tf(d,t) x qtf(t) x idf(t)^2, with no length
 normalization unless cosine ranking is asked for.
 
-Scores are summed as DECIMAL(38,18). Every per-term contribution is a double
-computed the same way for every document, and a decimal sum is exact, so
-the score no longer depends on the order in which partitions arrive: two
-documents with the same terms get the very same score and the path decides
-their order, on any partitioning.
+Scores are summed exactly, in fixed point: every per-term contribution is a
+double computed the same way for every document, split into two 64-bit
+integers (multiples of 2^-20 and of 2^-60), and integer sums do not depend
+on the order in which partitions arrive. Two documents with the same terms
+get the very same score and the path decides their order, on any
+partitioning; the sums stay in generated code, unlike a decimal sum.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from termspace.functions import text as tx
 from termspace.session import broadcast_if_small
 
 DEFAULT_K = 10
-EXACT_SUM = "decimal(38,18)"
+# Fixed-point scales of the exact sum: whole units of 2^-20, then the
+# remainder in units of 2^-60.
+_HI_SCALE = float(2 ** 20)
+_LO_SCALE = float(2 ** 40)
 # Scores are ordered at 1e-9: documents whose scores are mathematically equal
 # but differ in their terms can still land an ulp apart, and the path, not
 # rounding noise, must decide their order.
@@ -93,8 +97,17 @@ def query_weights(query_tf: DataFrame, term_stats: DataFrame, key: str = "query_
 
 
 def exact_sum(c: Column) -> Column:
-    """Order-independent sum of doubles, returned as a double."""
-    return F.sum(c.cast(EXACT_SUM)).cast("double")
+    """Order-independent sum of doubles, returned as a double.
+
+    Each value x becomes hi = floor(x * 2^20) and lo = round(frac * 2^40);
+    both sum as longs, exactly and in any order, and the double is formed
+    from the two totals only at the end.
+    """
+    scaled = c * F.lit(_HI_SCALE)
+    hi = F.floor(scaled)
+    lo = F.round((scaled - hi) * F.lit(_LO_SCALE)).cast("long")
+    total = F.sum(hi).cast("double") + F.sum(lo).cast("double") / F.lit(_LO_SCALE)
+    return total / F.lit(_HI_SCALE)
 
 
 def score_documents(weighted_terms: DataFrame, postings: DataFrame, key: str = "query_id",
