@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the corpus and index steps.
+"""SQL (DuckDB dialect) stating what the corpus and index steps return.
 
 The input tables are views under their own names (doc_files, stop_terms, ...).
 These common table expressions state what the Spark jobs compute in plain

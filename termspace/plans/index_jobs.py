@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from termspace.functions import text as tx
 from termspace.operators import corpus as ops
 from termspace.operators import matrix as mx
 from termspace.plans.corpus_sql import corpus_ctes
 from termspace.plans.index_build import POSTINGS, TERM_STATS, Index, build_index, corpus_index
-from termspace.session import new_run_dir
+from termspace.session import broadcast_if_small, new_run_dir
 from termspace.sources import tables as src
 
 
@@ -114,25 +115,27 @@ def term_histograms(spark: SparkSession, tables_dir: str, list_name: str = "defa
                     out_dir: str | None = None) -> DataFrame:
     """Dense histograms: path, doc_index, term_id, term, tf for all N x V pairs.
 
-    Each document expands `sequence(0, V-1)` into its own rows (no join of
-    every document with every term); the term and the count come from two
-    equi-joins. The result is also written, one folder per document name.
+    Each document's counts are expanded in place from its sparse vector (runs
+    of zeros between its terms), so the N x V rows are generated inside the
+    tasks that hold the documents and never shuffled; the term is attached
+    through a broadcast of the vocabulary when its size allows. The result
+    is also written, one folder per document name.
     """
     index = corpus_index(spark, tables_dir, list_name)
     vocab = _vocabulary(index)
     docs = _doc_ordinals(index)
     n_terms = index.term_stats.count()
-    if n_terms == 0:
-        grid = docs.select("path", "doc_index", "name", F.lit(None).cast("long").alias("term_id")).where(F.lit(False))
-    else:
-        grid = docs.select("path", "doc_index", "name", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_terms - 1).cast("long"))).alias("term_id"))
-    dense = (
-        grid.join(vocab, "term_id")
-        .join(index.postings, ["path", "term"], "left")
-        .select("path", "doc_index", "term_id", "term", F.coalesce("tf", F.lit(0)).cast("long").alias("tf"), "name")
+    cells = mx.sparse_cells(index.postings, docs, vocab, "tf")
+    vectors = mx.assemble_vectors(cells, docs, n_terms, value_type="long")
+    counts = vectors.select(
+        "path", "doc_index", tx.document_name("path").alias("name"),
+        F.posexplode(mx.dense_array(F.col("indices"), F.col("values"), n_terms, "long")).alias("term_id", "tf"),
+    )
+    dense = counts.withColumn("term_id", F.col("term_id").cast("long")).join(broadcast_if_small(vocab), "term_id").select(
+        "path", "doc_index", "term_id", "term", "tf", "name"
     )
     out = out_dir or new_run_dir(spark, "histograms")
-    dense.repartition("name").sortWithinPartitions("name", "path", "term_id").write.mode("overwrite").partitionBy("name").parquet(out)
+    dense.sortWithinPartitions("name", "path", "term_id").write.mode("overwrite").partitionBy("name").parquet(out)
     return spark.read.parquet(out).select("path", "doc_index", "term_id", "term", "tf")
 
 

@@ -119,7 +119,7 @@ def _sql_str(s: str) -> str:
 
 def single_query_sql(query_text_sql: str, k: int = 10, url_prefix: str | None = DEFAULT_URL_PREFIX,
                      cosine: bool = False) -> str:
-    """Reference SQL of one ranked search; `query_text_sql` is a scalar SQL expression."""
+    """SQL stating the result of one ranked search; `query_text_sql` is a scalar SQL expression."""
     url = f"{_sql_str(url_prefix)} || d.name || '?op=OPEN' AS url," if url_prefix is not None else ""
     score = "sc.dot" if not cosine else "sc.dot / (qn.qnorm * dn.dnorm)"
     norms = "" if not cosine else """,
