@@ -130,6 +130,12 @@ def write_postings(postings: DataFrame, path: str, mode: str = "overwrite") -> N
     postings.sortWithinPartitions("term").write.mode(mode).parquet(path)
 
 
+def write_manifest(manifest: DataFrame, path: str) -> None:
+    # Sorted by path inside each file, so a lookup of a few paths reads only
+    # the row groups whose path range holds them.
+    manifest.sortWithinPartitions("path").write.mode("overwrite").parquet(path)
+
+
 def write_term_stats(spark: SparkSession, root: str, posting_paths: list[str], n_docs: int) -> None:
     postings = spark.read.schema(POSTINGS).parquet(*posting_paths)
     idx.term_statistics(postings, n_docs).write.mode("overwrite").parquet(f"{root}/term_stats")
@@ -147,7 +153,7 @@ def write_batch(spark: SparkSession, versions: DataFrame, stop: DataFrame, root:
     """
     tokenized = tokenized_documents(versions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        manifest_rows(tokenized).write.mode("overwrite").parquet(f"{root}/manifest/batch={batch}")
+        write_manifest(manifest_rows(tokenized), f"{root}/manifest/batch={batch}")
         write_postings(idx.term_frequencies(bag_tokens(tokenized, stop)), f"{root}/postings/batch={batch}")
     finally:
         tokenized.unpersist()
@@ -172,7 +178,7 @@ def build_index(spark: SparkSession, doc_files: DataFrame, stop_list: DataFrame,
     stop = spark.read.schema(STOPWORDS).parquet(f"{root}/stopwords")
     tokenized = tokenized_documents(ops.corpus_versions(doc_files)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        manifest_rows(tokenized).write.mode("overwrite").parquet(f"{root}/manifest")
+        write_manifest(manifest_rows(tokenized), f"{root}/manifest")
         write_postings(idx.term_frequencies(bag_tokens(tokenized, stop)), f"{root}/postings")
     finally:
         tokenized.unpersist()

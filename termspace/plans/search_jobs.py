@@ -18,7 +18,7 @@ from termspace.operators import matrix as mx
 from termspace.operators import search as sx
 from termspace.plans.corpus_sql import QUERY_TERMS, corpus_ctes
 from termspace.plans.index_build import Index, corpus_index
-from termspace.session import BROADCAST_ROW_LIMIT, broadcast_if_small, new_run_dir
+from termspace.session import broadcast_if_small, new_run_dir
 from termspace.sources import tables as src
 
 # Default link prefix: a result's link is prefix + name + '?op=OPEN'.
@@ -54,10 +54,26 @@ def _score_one(index: Index, query_tf: DataFrame) -> DataFrame:
     return weighted, sx.score_documents(weighted, postings)
 
 
+# Result lists up to this size are fetched to look their documents up by
+# path, so the manifest scan reads only the row groups holding those paths.
+LOOKUP_HITS = 1000
+
+
 def _present(index: Index, ranked: DataFrame, url_prefix: str | None, k: int) -> DataFrame:
-    """Attach name, link and snippet to at most k ranked hits (a bounded broadcast)."""
-    hits = F.broadcast(ranked.select("rank", "path", "score")) if k <= BROADCAST_ROW_LIMIT else ranked
-    joined = index.manifest.select("path", "name", "snippet").join(hits, "path")
+    """Attach name, link and snippet to at most k ranked hits.
+
+    For a short result list the hits (at most k rows) are fetched and their
+    paths pushed into the manifest scan as an IN filter; manifest files are
+    sorted by path, so only a few row groups are read however large the
+    corpus. Longer lists join the manifest by shuffle.
+    """
+    manifest = index.manifest.select("path", "name", "snippet")
+    if k <= LOOKUP_HITS:
+        rows = ranked.select("rank", "path", "score").collect()
+        hits = index.spark.createDataFrame(rows, "rank int, path string, score double")
+        joined = manifest.where(F.col("path").isin([r["path"] for r in rows])).join(F.broadcast(hits), "path")
+    else:
+        joined = manifest.join(ranked.select("rank", "path", "score"), "path")
     cols = [F.col("rank"), F.col("path"), F.col("name")]
     if url_prefix is not None:
         cols.append(F.concat(F.lit(url_prefix), F.col("name"), F.lit("?op=OPEN")).alias("url"))
