@@ -82,6 +82,12 @@ def split_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+SPLIT_DOCUMENT_LINES_SQL = rf"""WITH {corpus_ctes()},
+split AS (SELECT path, string_split_regex(text, '\r\n|\r|\n') AS ls FROM documents),
+numbered AS (SELECT path, CAST(generate_subscripts(ls, 1) - 1 AS INTEGER) AS line_no, unnest(ls) AS line FROM split)
+SELECT path, line_no, line FROM numbered WHERE line <> ''"""
+
+
 def split_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """path, pos and word at runs of ASCII white space."""
     return ops.split_words(_documents(spark, tables_dir)).select(
