@@ -114,3 +114,21 @@ def test_legacy_search_brute_force(spark):
     assert [(a, b, c) for a, b, c, _ in got] == [(a, b, c) for a, b, c, _ in expected]
     for (_, _, _, s1), (_, _, _, s2) in zip(got, expected):
         assert math.isclose(s1, s2, rel_tol=1e-9)
+
+
+def test_union_corpus_brute_force(spark, small):
+    import re
+    from collections import Counter
+
+    from termspace.plans import index_jobs
+
+    got = {(r.doc_key, r.origin, r.term): r.tf for r in crawl_jobs.union_corpus_sources(spark, small).collect()}
+    files = {(r.path, "file", r.term): r.tf for r in index_jobs.full_index_build(spark, small).collect()}
+    stop = {r.term for r in spark.read.parquet(f"{small}/stop_terms.parquet").where("list_name = 'default'").collect()}
+    crawl = {}
+    for f in crawl_jobs.harvest_site_documents(spark, small).collect():
+        text = re.sub("https?|ftps?|www", " ", (f.text or "").replace("İ", "i").lower())
+        words = [w for w in re.findall("[a-z]+", text) if len(w) >= 2 and w not in stop]
+        for term, n in Counter(words).items():
+            crawl[(f.url, "crawl", term)] = n
+    assert got == {**files, **crawl}
