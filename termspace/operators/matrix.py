@@ -50,12 +50,15 @@ def assemble_vectors(cells: DataFrame, docs: DataFrame, size: int, value_type: s
     )
 
 
-def dense_array(indices: Column, values: Column, size: int, value_type: str = "double") -> Column:
+def dense_array(indices: Column, values: Column | None, size: int, value_type: str = "double",
+                fill: int | float | None = None) -> Column:
     """The dense array of `size` values from ascending sparse indices and their values.
 
     Built in one pass as runs of zeros between the entries: entry k is
     preceded by indices[k] - indices[k-1] - 1 zeros, and the last run fills
-    up to `size`. Linear in size + entries; no per-position lookup.
+    up to `size`. Linear in size + entries; no per-position lookup. With
+    `values` None every entry is `fill`. `values` should be a stored column:
+    an expression would be re-evaluated at every entry.
     """
     zero = F.lit(0).cast(value_type)
     empty = F.array().cast(f"array<{value_type}>")
@@ -64,7 +67,8 @@ def dense_array(indices: Column, values: Column, size: int, value_type: str = "d
     def run(k: Column) -> Column:
         start = F.when(k == 0, F.lit(0).cast("long")).otherwise(F.get(indices, k - 1) + 1)
         end = F.when(k == nnz, F.lit(size).cast("long")).otherwise(F.get(indices, k))
-        value = F.when(k < nnz, F.array(F.get(values, k).cast(value_type))).otherwise(empty)
+        entry = F.lit(fill) if values is None else F.get(values, k)
+        value = F.when(k < nnz, F.array(entry.cast(value_type))).otherwise(empty)
         return F.concat(F.array_repeat(zero, (end - start).cast("int")), value)
 
     return F.flatten(F.transform(F.sequence(F.lit(0), nnz), run))

@@ -165,11 +165,11 @@ def incidence_matrix_export(spark: SparkSession, tables_dir: str, list_name: str
     incidence = vectors.select(
         "doc_index", "size", "indices", F.transform("indices", lambda _: F.lit(1)).alias("values")
     )
-    dense = mx.densify(incidence.withColumn("values", F.transform("values", lambda v: v.cast("double"))), size)
+    ones = mx.dense_array(F.col("indices"), None, size, "int", fill=1)
     line = F.concat(
-        F.lit("["), F.concat_ws(", ", F.array_prepend(F.transform("weights", lambda w: w.cast("int").cast("string")), F.col("doc_index").cast("string"))), F.lit("]")
+        F.lit("["), F.concat_ws(", ", F.array_prepend(F.transform(ones, lambda w: w.cast("string")), F.col("doc_index").cast("string"))), F.lit("]")
     )
-    dense.orderBy("doc_index").select(line.alias("value")).write.mode("overwrite").text(out_dir or new_run_dir(spark, "incidence"))
+    vectors.orderBy("doc_index").select(line.alias("value")).write.mode("overwrite").text(out_dir or new_run_dir(spark, "incidence"))
     return incidence
 
 

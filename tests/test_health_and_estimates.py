@@ -64,3 +64,16 @@ def test_index_check_error_is_raised(spark, small, monkeypatch):
     monkeypatch.setattr(index_jobs, "health_checks", failing)
     with pytest.raises(index_jobs.IndexCheckError):
         index_jobs.index_health_checks(spark, small)
+
+
+def test_incidence_text_rows_match_vectors(spark, small, scratch):
+    out = f"{scratch}/incidence"
+    vectors = {r.doc_index: r for r in index_jobs.incidence_matrix_export(spark, small, out_dir=out).collect()}
+    lines = [r.value for r in spark.read.text(out).collect()]
+    assert len(lines) == len(vectors)
+    for line in lines:
+        assert line.startswith("[") and line.endswith("]")
+        fields = line[1:-1].split(", ")
+        row = vectors[int(fields[0])]
+        present = set(row.indices)
+        assert fields[1:] == ["1" if j in present else "0" for j in range(row.size)]
