@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from termspace.functions import text as tx
 from termspace.operators import corpus as ops
 from termspace.operators import index as idx
+from termspace.operators import matrix as mx
 from termspace.session import new_run_dir
 from termspace.sources import tables as src
 
@@ -93,6 +94,16 @@ class Index:
     def stopwords(self) -> DataFrame:
         return self.table("stopwords")
 
+    @property
+    def term_ordinals(self) -> DataFrame:
+        """term_id 0..V-1 in term order, and term; stored with the statistics."""
+        return self.spark.read.parquet(f"{self.root}/term_ordinals").select("term_id", "term")
+
+    @property
+    def doc_ordinals(self) -> DataFrame:
+        """doc_index 0..N-1 in path order, path and name; stored with the statistics."""
+        return self.spark.read.parquet(f"{self.root}/doc_ordinals").select("doc_index", "path", "name")
+
     def weights(self) -> DataFrame:
         """path, term, tf and weight = tf x idf for every posting."""
         return idx.tfidf_weights(self.postings, self.term_stats)
@@ -137,8 +148,13 @@ def write_manifest(manifest: DataFrame, path: str) -> None:
 
 
 def write_term_stats(spark: SparkSession, root: str, posting_paths: list[str], n_docs: int) -> None:
+    """Write the term statistics, then the ordinals that follow from them and the manifest."""
     postings = spark.read.schema(POSTINGS).parquet(*posting_paths)
     idx.term_statistics(postings, n_docs).write.mode("overwrite").parquet(f"{root}/term_stats")
+    stats = spark.read.schema(TERM_STATS).parquet(f"{root}/term_stats")
+    mx.term_ordinals(stats).write.mode("overwrite").parquet(f"{root}/term_ordinals")
+    manifest = spark.read.schema(MANIFEST).parquet(f"{root}/manifest").select(*MANIFEST.fieldNames())
+    mx.document_ordinals(manifest.where(F.col("accepted"))).write.mode("overwrite").parquet(f"{root}/doc_ordinals")
 
 
 def count_accepted(spark: SparkSession, manifest_paths: list[str]) -> int:

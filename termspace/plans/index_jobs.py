@@ -79,11 +79,11 @@ SELECT term FROM term_stats"""
 
 
 def _vocabulary(index: Index) -> DataFrame:
-    return mx.term_ordinals(index.term_stats)
+    return index.term_ordinals
 
 
 def _doc_ordinals(index: Index) -> DataFrame:
-    return mx.document_ordinals(index.accepted)
+    return index.doc_ordinals
 
 
 def term_ordinals(spark: SparkSession, tables_dir: str, list_name: str = "default",
@@ -259,8 +259,8 @@ def health_checks(index: Index, bag: DataFrame) -> DataFrame:
     df_range_bad = stats.where((F.col("df") < 1) | (F.col("df") > n)).count()
     counted = postings.groupBy("term").agg(F.count(F.lit(1)).alias("c"))
     df_post_bad = stats.join(counted, "term", "full").where(~F.coalesce(F.col("df") == F.col("c"), F.lit(False))).count()
-    vocab = mx.term_ordinals(stats)
-    docs = mx.document_ordinals(index.accepted)
+    vocab = index.term_ordinals
+    docs = index.doc_ordinals
     v_agg = vocab.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("term_id").alias("d"), F.min("term_id").alias("lo"), F.max("term_id").alias("hi")).first()
     d_agg = docs.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("doc_index").alias("d"), F.min("doc_index").alias("lo"), F.max("doc_index").alias("hi")).first()
 
@@ -270,7 +270,8 @@ def health_checks(index: Index, bag: DataFrame) -> DataFrame:
         ok = a["d"] == a["n"] and a["lo"] == 0 and a["hi"] == a["n"] - 1
         return 0 if ok else max(1, a["n"] - a["d"])
 
-    ord_bad = gaps(v_agg) + gaps(d_agg) + (0 if d_agg["n"] == n else 1)
+    n_terms = stats.count()
+    ord_bad = gaps(v_agg) + gaps(d_agg) + (0 if d_agg["n"] == n else 1) + (0 if v_agg["n"] == n_terms else 1)
     posting_terms = postings.select("term").distinct()
     vocab_bad = stats.select("term").join(posting_terms, "term", "left_anti").count() + posting_terms.join(stats.select("term"), "term", "left_anti").count()
     if n >= 1:
@@ -362,23 +363,32 @@ def export_term_counts_text(spark: SparkSession, tables_dir: str, list_name: str
     stats = index.term_stats.join(vocab, "term")
 
     def pair(term, n):
-        return F.format_string("(u'%s', %d)", term, n)
+        return F.concat(F.lit("(u'"), term, F.lit("', "), n.cast("string"), F.lit(")"))
 
     null_name = F.lit(None).cast("string")
     voc_rows = vocab.select(F.lit("vocabulary").alias("kind"), null_name.alias("name"), F.col("term_id").alias("line_no"), F.col("term").alias("line"))
     df_rows = stats.select(F.lit("doc_freq").alias("kind"), null_name.alias("name"), F.col("term_id").alias("line_no"), pair(F.col("term"), F.col("df")).alias("line"))
     chosen = _last_path_per_name(index.manifest)
     n_terms = index.term_stats.count()
-    if n_terms > 0:
-        grid = chosen.select("name", "path", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_terms - 1).cast("long"))).alias("term_id"))
-        hist = grid.join(vocab, "term_id").join(index.postings, ["path", "term"], "left")
-        hist_rows = hist.select(F.lit("histograms").alias("kind"), "name", F.col("term_id").alias("line_no"), pair(F.col("term"), F.coalesce("tf", F.lit(0))).alias("line"))
-    else:
-        hist_rows = voc_rows.where(F.lit(False))
+    # One sparse vector per chosen document, partitioned by name: each name's
+    # dense lines are then generated and written by one task, with no
+    # shuffle of the N x V lines themselves.
+    docs = _doc_ordinals(index).join(chosen.select("path"), "path", "left_semi")
+    vectors = mx.assemble_vectors(mx.sparse_cells(index.postings, docs, vocab, "tf"), docs, n_terms, "long")
+    named = vectors.select("path", "indices", "values", tx.document_name("path").alias("name")).repartition("name")
+    counts = named.select(
+        "name", F.posexplode(mx.dense_array(F.col("indices"), F.col("values"), n_terms, "long")).alias("line_no", "tf")
+    ).withColumn("line_no", F.col("line_no").cast("long"))
+    hist = counts.join(broadcast_if_small(vocab.withColumnRenamed("term_id", "line_no")), "line_no")
+    hist_rows = hist.select(F.lit("histograms").alias("kind"), "name", "line_no", pair(F.col("term"), F.col("tf")).alias("line"))
     out = out_dir or new_run_dir(spark, "term_counts_text")
     voc_rows.orderBy("line_no").select("line").write.mode("overwrite").text(f"{out}/vocabulary")
     df_rows.orderBy("line_no").select("line").write.mode("overwrite").text(f"{out}/doc_freq")
-    (hist_rows.repartition("name").sortWithinPartitions("name", "line_no").select("name", "line")
+    # The N x V lines are generated once: stored as a table, which the text
+    # export and the returned rows both read.
+    hist_rows.write.mode("overwrite").parquet(f"{out}/histogram_rows")
+    hist_rows = spark.read.parquet(f"{out}/histogram_rows")
+    (hist_rows.sortWithinPartitions("name", "line_no").select("name", "line")
      .write.mode("overwrite").partitionBy("name").text(f"{out}/histograms"))
     return voc_rows.unionByName(df_rows).unionByName(hist_rows)
 

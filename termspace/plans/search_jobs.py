@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from termspace.functions import text as tx
 from termspace.operators import corpus as ops
 from termspace.operators import index as idx
-from termspace.operators import matrix as mx
 from termspace.operators import search as sx
 from termspace.plans.corpus_sql import QUERY_TERMS, corpus_ctes
 from termspace.plans.index_build import Index, corpus_index
@@ -296,7 +295,7 @@ def dense_query_vector(spark: SparkSession, tables_dir: str, query: str | None =
     limit; a query the size of a book joins by shuffle instead.
     """
     index = corpus_index(spark, tables_dir, list_name)
-    vocab = mx.term_ordinals(index.term_stats)
+    vocab = index.term_ordinals
     qtf = _one_query(spark, _query_frame(spark, tables_dir, query)).select("term", "qtf")
     return vocab.join(broadcast_if_small(qtf), "term", "left").select(
         "term_id", "term", F.coalesce("qtf", F.lit(0)).cast("long").alias("qtf")

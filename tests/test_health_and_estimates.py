@@ -44,6 +44,8 @@ def test_health_checks_catch_a_wrong_df(spark, small, scratch):
     broken_root = f"{scratch}/broken"
     for name in ("manifest", "postings", "stopwords"):
         good.table(name).write.parquet(f"{broken_root}/{name}")
+    good.term_ordinals.write.parquet(f"{broken_root}/term_ordinals")
+    good.doc_ordinals.write.parquet(f"{broken_root}/doc_ordinals")
     first = good.term_stats.agg(F.min("term")).first()[0]
     good.term_stats.withColumn("df", F.when(F.col("term") == first, F.col("df") + 1).otherwise(F.col("df"))).write.parquet(
         f"{broken_root}/term_stats"
