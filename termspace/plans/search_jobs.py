@@ -42,7 +42,7 @@ def _one_query(spark: SparkSession, text: DataFrame) -> DataFrame:
     return sx.query_tokens(text.select(F.lit(0).cast("long").alias("query_id"), "text"))
 
 
-def _score_one(index: Index, query_tf: DataFrame) -> DataFrame:
+def score_query(index: Index, query_tf: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(query_id, term, qtf, idf, weight) and dot-product scores (query_id, path, score)."""
     terms = [r["term"] for r in query_tf.select("term").limit(PUSHDOWN_TERMS + 1).collect()]
     postings, stats = index.postings, index.term_stats
@@ -109,7 +109,7 @@ def search_text(index: Index, text: DataFrame, k: int = 10, url_prefix: str | No
     """Rank the index against the single query text in `text` (a one-row frame)."""
     spark = index.spark
     qtf = _one_query(spark, text)
-    weighted, scores = _score_one(index, qtf)
+    weighted, scores = score_query(index, qtf)
     if cosine:
         candidates = scores.select("path")
         norms = idx.document_norms(index.postings.join(candidates, "path", "left_semi"), index.term_stats)
