@@ -33,6 +33,7 @@ def test_keyword_search_pushes_terms_and_paths_into_scans(spark, small):
 
 @pytest.mark.parametrize("job", [
     search_jobs.batch_search_requests, search_jobs.score_all_documents, similarity_jobs.similar_documents,
+    similarity_jobs.near_duplicate_pairs,
 ])
 def test_no_pairing_without_keys(spark, small, job):
     plan = _plan(job(spark, small))
