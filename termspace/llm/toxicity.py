@@ -71,7 +71,7 @@ def fit(positives: list[str], unlabelled: list[str], prior: float, rounds: int =
     clear = (p - u) / np.sqrt((u + 1 / n_u) / n_p + u / n_u + 1e-9)
     clear[in_p < 3] = 0
     chosen = np.argsort(-clear, kind="stable")[:kept]
-    chosen = np.sort(chosen[clear[chosen] > 3])
+    chosen = np.sort(chosen[clear[chosen] > 4])
     place = np.full(1 << BITS, -1)
     place[chosen] = np.arange(len(chosen))
     own = [place[s][place[s] >= 0] for s in sets]
@@ -90,7 +90,7 @@ def fit(positives: list[str], unlabelled: list[str], prior: float, rounds: int =
         else:  # the estimate overfits: step back from the clean risk alone
             g[:n_p] = prior / n_p * s[:n_p]
             g[n_p:] = -s[n_p:] / n_u
-        grad = np.append(np.bincount(columns, weights=g[row], minlength=len(chosen)) + 1e-5 * w, g.sum())
+        grad = np.append(np.bincount(columns, weights=g[row], minlength=len(chosen)) + 1e-4 * w, g.sum())
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad**2
         step = 0.1 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
         w, b = w - step[:-1], b - step[-1]
