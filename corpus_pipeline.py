@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termspace.llm import line_dedup, packing, toxicity
+from termspace.llm import decontamination, line_dedup, packing, similarity_join, toxicity
 from termspace.llm.tables import read, stage
 
 
@@ -30,6 +30,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return kept.withColumns(changed).select(docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return similarity_join.one_of_each_group(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave out the documents that hold a passage of the benchmark."""
+    return decontamination.without_leaks(docs, read(spark, sf_dir, "benchmark"))
+
+
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document in a padded training batch."""
     return packing.pack(packing.document_lengths(docs))
@@ -38,6 +48,8 @@ def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("toxicity", drop_toxic),
     ("line dedup", drop_shared_lines),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_leaks),
     ("packing", pack_documents),
 ]
 
