@@ -7,8 +7,8 @@ Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast
 Similarity Search", 2012). What is left is verified on the n-grams themselves.
 
 Groups of copies of any size stay linear: identical texts are one node, members
-of a bucket are first compared with one text of the bucket, and only buckets
-that still hold texts of different groups are compared pair by pair.
+of a bucket are first compared with its most central text, and only texts of buckets
+that still hold different groups are compared with each other, in blocks.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ WORDS = 5
 BANDS, ROWS = 40, 6  # a pair at 0.8 shares no band with a probability of 5e-6
 TOLERANCE = 1e-6
 STEP = 24  # MinHash values compared at a time
+BLOCK_TEXTS = 512  # texts of a block
 
 _rng = np.random.default_rng(11)
 _FACTORS = (_rng.integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -94,6 +95,14 @@ def plausible(left: np.ndarray, right: np.ndarray, needed: list[int]) -> np.ndar
     return alive
 
 
+def similar(left: np.ndarray, right: np.ndarray, threshold: float) -> bool:
+    """Whether two sets of distinct n-grams reach the Jaccard similarity."""
+    if min(len(left), len(right)) < threshold * max(len(left), len(right)):
+        return False
+    common = len(np.intersect1d(left, right, assume_unique=True))
+    return common >= threshold * (len(left) + len(right) - common) - 1e-9
+
+
 def _sketches(texts: DataFrame) -> DataFrame:
     """`node`, `signature` and `bands` of distinct texts that have words."""
 
@@ -130,11 +139,7 @@ def _verified(pairs: DataFrame, grams: DataFrame, threshold: float) -> DataFrame
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = []
-            for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = left.values.to_numpy(), right.values.to_numpy()
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(common >= threshold * (len(x) + len(y) - common) - 1e-9)
+            good = [similar(x.values.to_numpy(), y.values.to_numpy(), threshold) for x, y in zip(batch.column(2), batch.column(3), strict=True)]
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
     return both.select("a", "b", "left", "right").mapInArrow(measured, "a long, b long")
@@ -152,6 +157,42 @@ def _gram_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return wanted.select("node", word_hashes(F.col("text")).alias("words")).mapInArrow(listed, "node long, grams array<long>").dropDuplicates(["node"])
 
 
+def _bridges(open_rows: DataFrame, sketches: DataFrame, grams: DataFrame, threshold: float) -> DataFrame:
+    """Links between different groups of texts that share buckets.
+
+    `open_rows` has `node`, its `component` and the `first` node of a bucket it
+    shares. Texts connected by buckets form a family; families are cut into
+    blocks, and each task compares two blocks in memory and returns only links
+    that join groups, never the pairs it has looked at.
+    """
+    needed = least_matches(threshold)
+    family = components(open_rows.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    texts = stage(open_rows.select("node", "component").distinct().join(family.withColumnRenamed("component", "family"), "node"), "families")
+    sizes = texts.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
+    blocks = texts.join(stage(sizes, "family-sizes"), "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "node", "component", "block", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    rows = dealt.join(sketches.select("node", "signature"), "node").join(grams, "node")
+
+    def linked(group: pa.Table) -> pa.Table:
+        nodes, component, block = (group.column(k).to_pylist() for k in ("node", "component", "block"))
+        signatures = np.frombuffer(b"".join(group.column("signature").to_pylist()), dtype=np.uint8).reshape(len(nodes), -1)
+        sets = [x.values.to_numpy() for x in group.column("grams")]
+        own = np.unique(component, return_inverse=True)[1]
+        within, side = len(set(block)) == 1, np.asarray(block)
+        links = []
+        for i in range(len(nodes) - 1):
+            rest = np.arange(i + 1, len(nodes))
+            rest = rest[(own[rest] != own[i]) & (within | (side[rest] != side[i]))]
+            for j in rest[plausible(np.broadcast_to(signatures[i], (len(rest), signatures.shape[1])), signatures[rest], needed)]:
+                if own[i] != own[j] and similar(sets[i], sets[j], threshold):
+                    links.append((nodes[i], nodes[j]))
+                    own[own == own[j]] = own[i]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return rows.groupBy("family", "low", "high").applyInArrow(linked, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The near-duplicate group of each row of `docs` (`doc_id`, `text`).
 
@@ -168,8 +209,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     members = docs.select("doc_id", node.alias("node"), (F.trim(F.regexp_replace(whole_text(), r"\s+", " ")) == "").alias("blank"))
     sketches = stage(_sketches(texts.select("node", word_hashes(F.col("text")).alias("words"))).dropDuplicates(["node"]), "sketches")
     keyed = sketches.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("bucket"))
-    hubs = keyed.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last").select("bucket", "hub")
-    buckets = stage(keyed.join(stage(hubs, "hubs"), "bucket"), "buckets")
+    sizes = keyed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stage(keyed.join(stage(sizes, "bucket-sizes"), "bucket"), "shared-buckets")
+    # The text that shares most bands with others stands nearest to the middle of its group.
+    weights = stage(shared.groupBy("node").agg(F.sum("size").alias("weight")), "weights")
+    weighed = shared.join(weights, "node")
+    hubs = stage(weighed.groupBy("bucket").agg(F.max_by("node", F.struct("weight", "node")).alias("hub")), "hubs")
+    buckets = stage(shared.select("bucket", "node").join(hubs, "bucket"), "buckets")
     nodes = buckets.select("node").distinct()
     grams = stage(_gram_sets(texts, nodes), "grams")
 
@@ -178,14 +224,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     stars = stage(_verified(_pruned(best.select(F.col("node").alias("a"), F.col("hub").alias("b")), sketches, threshold), grams, threshold), "stars")
     grouped = components(stars)
 
-    # Buckets that still hold several groups: every pair of texts from different groups.
+    # Only buckets that still hold texts of different groups can hide another link.
     placed = stage(buckets.join(grouped, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")), "placed")
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
-    open_rows = stage(placed.join(mixed, "bucket", "left_semi"), "open-buckets")
-    left = open_rows.select("bucket", F.col("node").alias("a"), F.col("component").alias("group_a"))
-    right = open_rows.select("bucket", F.col("node").alias("b"), F.col("component").alias("group_b"))
-    rest = left.join(right, "bucket").where("group_a < group_b").select("a", "b").distinct()
-    bridges = stage(_verified(_pruned(rest, sketches, threshold), grams, threshold), "bridges")
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("node").alias("first")).where("low <> high")
+    open_rows = stage(placed.join(stage(mixed.select("bucket", "first"), "mixed-buckets"), "bucket").select("node", "component", "first").distinct(), "open-texts")
+    bridges = stage(_bridges(open_rows, sketches, grams, threshold), "bridges")
     links = stage(stars.union(bridges), "verified")
     if not bridges.isEmpty():
         grouped = components(links)
