@@ -50,6 +50,7 @@ def keep_maps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFr
     # The first occurrence in each document, then over all documents; both combine before they shuffle.
     per_document = ranged.groupBy("h1", "h2", "doc_id").agg(F.min("position").alias("first"))
     shared = per_document.groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper")).where(F.col("n_docs") >= min_docs)
+    shared = stage(shared.select("h1", "h2", "keeper"), "shared-lines")  # apart from the join, which can then split a hot line
     lost = lines.join(shared, ["h1", "h2"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     dropped = lost.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("position")).alias("dropped"))
     starts = F.concat(F.array(F.lit(0)), F.transform("dropped", lambda p: p + 1))
