@@ -166,7 +166,10 @@ def _bridges(open_rows: DataFrame, sketches: DataFrame, grams: DataFrame, thresh
     that join groups, never the pairs it has looked at.
     """
     needed = least_matches(threshold)
-    family = components(open_rows.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    # A text ties the first nodes of its buckets together; most texts of a group tie the same ones.
+    tied = stage(open_rows.groupBy("node").agg(F.min("first").alias("b"), F.collect_set("first").alias("firsts")), "ties")
+    firsts = tied.select(F.explode("firsts").alias("a"), "b").distinct()
+    family = components(tied.select(F.col("node").alias("a"), "b").union(firsts))
     texts = stage(open_rows.select("node", "component").distinct().join(family.withColumnRenamed("component", "family"), "node"), "families")
     sizes = texts.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
     blocks = texts.join(stage(sizes, "family-sizes"), "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
