@@ -28,8 +28,9 @@ TERM_COUNT_LINE = r"^\(" + _U_LITERAL + r", *([0-9]+)\)$"
 # (n, u'path'): group 1 the ordinal, group 2 the literal.
 ID_PATH_LINE = r"^\(([0-9]+), *" + _U_LITERAL + r"\)$"
 _NUMBER = r"-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
-# [n, w0, w1, ...]: an integer ordinal and numbers, closed by ']'.
-VECTOR_LINE = r"^\[ *-?[0-9]+(?: *, *" + _NUMBER + r")* *\]$"
+# Elements of [n, w0, w1, ...]: an integer ordinal, then numbers.
+VECTOR_ORDINAL = r"^ *-?[0-9]+ *\z"
+VECTOR_WEIGHT = r"^ *" + _NUMBER + r" *\z"
 INTEGER_LINE = r"^-?[0-9]+$"
 # The run of a file: the <n> of '/legacy/run-<n>/', and the folder after it.
 RUN = r"/legacy/run-([^/]+)/"
@@ -60,6 +61,17 @@ def kind_of(path: Column | str) -> Column:
     return F.regexp_extract(path if isinstance(path, Column) else F.col(path), KIND, 1)
 
 
+def vector_elements(line: Column) -> Column:
+    """The comma-separated elements of a vector line, without its brackets."""
+    return F.split(F.regexp_replace(line, r"^\[|\]\z", ""), ",", -1)
+
+
+def is_vector(line: Column) -> Column:
+    """A complete vector line: each element is checked by itself, so a line may be of any width."""
+    checked = F.transform(vector_elements(line), lambda x, i: F.when(i == 0, x.rlike(VECTOR_ORDINAL)).otherwise(x.rlike(VECTOR_WEIGHT)))
+    return line.startswith("[") & line.endswith("]") & F.forall(checked, lambda ok: ok)
+
+
 def is_blank(line: Column) -> Column:
     """Empty or white space only."""
     return line.rlike(r"^\s*$")

@@ -48,6 +48,11 @@ def corpus_versions(doc_files: DataFrame) -> DataFrame:
     )
 
 
+def listed_paths(doc_files: DataFrame) -> DataFrame:
+    """path and first_listed_at of every corpus path, without reading file contents."""
+    return doc_files.groupBy("path").agg(F.min("listed_at").alias("first_listed_at"))
+
+
 def list_corpus_files(doc_files: DataFrame) -> DataFrame:
     """The manifest: one row per distinct path in its first-listed version."""
     return corpus_versions(doc_files).drop("content")

@@ -13,12 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termspace.session import new_run_dir
+
 
 def dense_ordinals(df: DataFrame, order_col: str, id_col: str, n_parts: int | None = None) -> DataFrame:
     """Add `id_col`, the 0-based rank of `order_col` (distinct values) in ascending order."""
     spark = df.sparkSession
     parts = n_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, F.col(order_col).asc()).withColumn("_part", F.spark_partition_id())
+    # Stored once: planned twice, the ranges could be sampled with different boundaries for numbers and counts.
+    path = new_run_dir(spark, "ordinals")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)) - 1
     )

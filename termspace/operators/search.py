@@ -5,9 +5,9 @@ sum over shared terms of tf(d,t) x qtf(t) x idf(t)^2, with no length
 normalization unless cosine ranking is asked for.
 
 Scores are summed exactly, in fixed point: every per-term contribution is a
-double computed the same way for every document, split into two 64-bit
-integers (multiples of 2^-20 and of 2^-60), and integer sums do not depend
-on the order in which partitions arrive. Two documents with the same terms
+double computed the same way for every document, split into six 64-bit
+integers that together span 2^95 down to 2^-128, and integer sums do not
+depend on the order in which partitions arrive. Two documents with the same terms
 get the very same score and the path decides their order, on any
 partitioning; the sums stay in generated code, unlike a decimal sum.
 """
@@ -21,19 +21,20 @@ from termspace.functions import text as tx
 from termspace.session import broadcast_if_small
 
 DEFAULT_K = 10
-# Fixed-point scales of the exact sum: whole units of 2^-20, then the
-# remainder in units of 2^-60.
-_HI_SCALE = float(2 ** 20)
-_LO_SCALE = float(2 ** 40)
-# Scores are ordered at 1e-9: documents whose scores are mathematically equal
-# but differ in their terms can still land an ulp apart, and the path, not
-# rounding noise, must decide their order.
-RANK_DIGITS = 9
+# Each part of the exact sum counts units 2^-32 times those of the part before it.
+_PARTS = 6
+_STEP = float(2 ** 32)
+# Scores tie when they agree in their first 12 significant digits: documents
+# whose scores are mathematically equal but differ in their terms can land an
+# ulp apart, and the path, not rounding noise, must decide their order.
+TIE_DIGITS = 12
 
 
 def rank_order(score_col: str, doc_key: str) -> list[Column]:
-    """Ordering of ranked results: score descending at RANK_DIGITS, then doc_key."""
-    return [F.round(F.col(score_col), RANK_DIGITS).desc(), F.col(doc_key).asc()]
+    """Ordering of ranked results: score descending at TIE_DIGITS, then doc_key. Scores are above 0."""
+    score = F.col(score_col)
+    scale = F.pow(F.lit(10.0), F.lit(TIE_DIGITS - 1) - F.floor(F.log10(score)))
+    return [(F.round(score * scale) / scale).desc(), F.col(doc_key).asc()]
 
 
 def latest_ok_pages(crawl_pages: DataFrame, html_only: bool = False) -> DataFrame:
@@ -99,15 +100,18 @@ def query_weights(query_tf: DataFrame, term_stats: DataFrame, key: str = "query_
 def exact_sum(c: Column) -> Column:
     """Order-independent sum of doubles, returned as a double.
 
-    Each value x becomes hi = floor(x * 2^20) and lo = round(frac * 2^40);
-    both sum as longs, exactly and in any order, and the double is formed
-    from the two totals only at the end.
+    Each value is split into _PARTS whole numbers of ever smaller units. They
+    sum as longs, exactly and in any order, and the double is formed from the
+    totals only at the end.
     """
-    scaled = c * F.lit(_HI_SCALE)
-    hi = F.floor(scaled)
-    lo = F.round((scaled - hi) * F.lit(_LO_SCALE)).cast("long")
-    total = F.sum(hi).cast("double") + F.sum(lo).cast("double") / F.lit(_LO_SCALE)
-    return total / F.lit(_HI_SCALE)
+    rest, totals = c / F.lit(_STEP), []
+    for _ in range(_PARTS):
+        totals.append(F.sum(rest.cast("long")).cast("double"))
+        rest = (rest % F.lit(1.0)) * F.lit(_STEP)
+    result = totals[-1]
+    for total in reversed(totals[:-1]):
+        result = total + result / F.lit(_STEP)
+    return result * F.lit(_STEP)
 
 
 def score_documents(weighted_terms: DataFrame, postings: DataFrame, key: str = "query_id",

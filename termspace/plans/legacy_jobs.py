@@ -71,9 +71,9 @@ def read_legacy_id_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_cells(exports: DataFrame) -> DataFrame:
     """run, kind, doc_index, term_id, weight: the non-zero entries of complete dense vector lines."""
     kind = F.regexp_extract("file_path", r"/(tfidf|incidence)/", 1)
-    lines = exports.where((kind != "") & F.col("line").rlike(lx.VECTOR_LINE)).select(
+    lines = exports.where((kind != "") & lx.is_vector(F.col("line"))).select(
         lx.run_of("file_path").alias("run"), kind.alias("kind"),
-        F.split(F.regexp_replace("line", r"^\[|\]$", ""), ",").alias("_v"),
+        lx.vector_elements(F.col("line")).alias("_v"),
     )
     numbered = lines.select(
         "run", "kind", F.trim(F.col("_v")[0]).try_cast("long").alias("doc_index"),
@@ -123,7 +123,7 @@ def _line_checks(exports: DataFrame) -> DataFrame:
         F.when(F.col("kind").isin(*SINGLE_VALUE_KINDS), F.lit(True))
         .when(F.col("kind").isin(*INTEGER_KINDS), F.col("line").rlike(lx.INTEGER_LINE))
         .when(F.col("kind").isin(*TERM_COUNT_KINDS, "id_paths"), F.col("_dec").isNotNull())
-        .when(F.col("kind").isin(*VECTOR_KINDS), F.col("line").rlike(lx.VECTOR_LINE))
+        .when(F.col("kind").isin(*VECTOR_KINDS), lx.is_vector(F.col("line")))
         .otherwise(F.lit(False))
     )
     return checked.withColumn("parsed", parsed).drop("_lit", "_dec")

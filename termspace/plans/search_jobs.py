@@ -149,7 +149,7 @@ qw AS (SELECT qtf.term, qtf.qtf, s.idf, qtf.qtf * s.idf AS w FROM qtf JOIN term_
 sc AS (SELECT p.path, CAST(sum(CAST(p.tf * qw.qtf * qw.idf * qw.idf AS DECIMAL(38,18))) AS DOUBLE) AS dot
        FROM postings p JOIN qw USING (term) GROUP BY p.path){norms},
 scored AS (SELECT sc.path, CAST({score} AS DOUBLE) AS score FROM sc{joins}),
-ranked AS (SELECT path, score, CAST(row_number() OVER (ORDER BY round(score, 9) DESC, path) AS INTEGER) AS rank
+ranked AS (SELECT path, score, CAST(row_number() OVER (ORDER BY round(score * pow(10, 11 - floor(log10(score)))) / pow(10, 11 - floor(log10(score))) DESC, path) AS INTEGER) AS rank
            FROM scored WHERE score > 0)
 SELECT r.rank, r.path, d.name, {url} r.score, substring(regexp_replace(t.text, '[\r\n]', '', 'g'), 1, 500) AS snippet
 FROM ranked r JOIN manifest d ON d.path = r.path JOIN documents t ON t.path = r.path
@@ -354,7 +354,7 @@ scores AS (
 BATCH_SEARCH_REQUESTS_SQL = f"""WITH {_batch_sql_ctes()},
 ranked AS (
     SELECT s.query_id, s.path, s.score, q.k,
-           CAST(row_number() OVER (PARTITION BY s.query_id ORDER BY round(s.score, 9) DESC, s.path) AS INTEGER) AS rank
+           CAST(row_number() OVER (PARTITION BY s.query_id ORDER BY round(s.score * pow(10, 11 - floor(log10(s.score)))) / pow(10, 11 - floor(log10(s.score))) DESC, s.path) AS INTEGER) AS rank
     FROM scores s JOIN queries q USING (query_id) WHERE s.score > 0
 )
 SELECT query_id AS request_id, rank, path, score FROM ranked WHERE rank <= k"""

@@ -73,6 +73,10 @@ SCHEMAS = {
 }
 
 
+# Streams read a file however old its timestamp is; by default Spark skips files a week older than the newest.
+ANY_AGE = "36500d"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
