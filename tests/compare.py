@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-INPUT_TABLES = ["doc_files", "landing_ledger", "stop_terms", "search_log", "crawl_roots", "crawl_pages", "legacy_exports"]
+INPUT_TABLES = ["doc_files", "landing_ledger", "stop_terms", "search_log", "crawl_roots", "crawl_pages", "legacy_exports", "documents"]
 _FFFD_RUN = re.compile("�+")
 
 
