@@ -9,6 +9,10 @@ one symbol of every text and updates the sorted order of the collection and the
 lengths that neighbours have in common (after Bauer, Cox and Rosone,
 "Lightweight algorithms for constructing and inverting the BWT of string
 collections", 2013, and Durbin's positional variant, 2014).
+
+A key with more differing stretches than one task should hold, as a passage quoted
+in very many contexts has, is settled by counting the digests of its single windows,
+which spread over all tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termspace.llm.tables import read, stage, whole_text
@@ -26,6 +30,7 @@ from termspace.llm.tables import read, stage, whole_text
 ANCHOR = 40  # bytes of the short strings
 PART = 1 << 22  # a longer text is searched in overlapping parts; positions fit 24 bits
 TEXTS_AT_ONCE = 20_000
+KEY_TEXTS = 2_000  # differing stretches of one key that are compared in one task
 NO_SYMBOL = 256
 _BASE = 0x9E3779B97F4A7C15
 
@@ -146,13 +151,36 @@ def _compared(pieces: DataFrame, length: int) -> DataFrame:
     return dealt.mapInArrow(found, "doc_id long, text_hash long, low long, high long")
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def _counted(pieces: DataFrame, length: int) -> DataFrame:
+    """Repeated windows among differing stretches, found by the digests of single windows."""
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(4).to_pylist()
+            made = [np.frombuffer(b"".join(hashlib.blake2b(t[i : i + length], digest_size=8).digest() for i in range(len(t) - length + 1)), np.int64) for t in texts]
+            if made:
+                row = pa.array(np.repeat(np.arange(len(made)), [len(x) for x in made]))
+                at = np.concatenate([first + np.arange(len(x)) for first, x in zip(batch.column(3).to_pylist(), made, strict=True)])
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(k).take(row) for k in range(4)), pa.array(at), pa.array(np.concatenate(made))],
+                    ["doc_id", "text_hash", "key", "first", "at", "digest"])
+
+    rows = pieces.select("doc_id", "text_hash", "key", "first", "bytes")
+    windows = stage(rows.mapInArrow(digests, "doc_id long, text_hash long, key long, first long, at long, digest long"), "windows")
+    again = windows.groupBy("key", "digest").agg(F.count("*").alias("n")).where("n > 1").select("key", "digest")
+    own = ["doc_id", "text_hash", "first"]
+    runs = windows.join(again, ["key", "digest"]).withColumn("run", F.col("at") - F.row_number().over(Window.partitionBy(own).orderBy("at")))
+    return runs.groupBy(*own, "run").agg(F.min("at").alias("low"), (F.max("at") + length).alias("high")).select("doc_id", "text_hash", "low", "high")
+
+
+def without_repeats(docs: DataFrame, length: int = 400, key_texts: int = KEY_TEXTS) -> DataFrame:
     """`docs` (`doc_id`, `text`) without the bytes of strings of `length` bytes that occur again.
 
     Returns `doc_id`, `n_bytes`, `n_removed`, `n_spans` (removed runs) and
     `kept` (the remaining bytes). Every occurrence goes, in the same document or
     another one; overlaps count. Null texts are empty. Each repeated row counts
-    as an occurrence of its own.
+    as an occurrence of its own. `key_texts` bounds the differing stretches that
+    one task compares; it does not change the result.
     """
     stored = stage(_stretch_rows(docs, length), "stretches")
     alike = stored.groupBy("key", "digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_hash", "first", "windows", "anchor")).alias("one"))
@@ -160,14 +188,16 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     alike = stage(alike.join(keys, "key").where("n > 1 or (kinds > 1 and least = 1)"), "alike")
     whole = stored.join(alike.where("n > 1").select("key", "digest"), ["key", "digest"]).select(
         "doc_id", "text_hash", F.col("first").alias("low"), (F.col("first") + F.col("windows") + length - 1).alias("high"))
-    wanted = alike.where("kinds > 1 and least = 1").select("key", "one.*").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
-        F.collect_list(F.struct("key", "first", "windows", "anchor")).alias("pieces"))
+    wanted = alike.where("kinds > 1 and least = 1").select("key", "one.*", (F.col("kinds") > key_texts).alias("crowded")).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+        F.collect_list(F.struct("key", "first", "windows", "anchor", "crowded")).alias("pieces"))
     texts = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), whole_text().cast("binary").alias("bytes"))
     same = lambda other: texts["doc_id"].eqNullSafe(other["_id"]) & (texts["text_hash"] == other["_hash"])
-    cut = F.transform("pieces", lambda p: F.struct(p["key"].alias("key"), p["first"].alias("first"), p["anchor"].alias("anchor"),
+    cut = F.transform("pieces", lambda p: F.struct(p["key"].alias("key"), p["first"].alias("first"), p["anchor"].alias("anchor"), p["crowded"].alias("crowded"),
                       F.substring("bytes", (p["first"] + 1).cast("int"), (p["windows"] + length - 1).cast("int")).alias("bytes")))
     pieces = texts.join(wanted.hint("shuffle_hash"), same(wanted)).select("doc_id", "text_hash", F.explode(cut).alias("p")).select("doc_id", "text_hash", "p.*")
-    partly = _compared(pieces, length)
+    partly = _compared(pieces.where("not crowded").drop("crowded"), length)
+    if not alike.where(F.col("kinds") > key_texts).isEmpty():
+        partly = partly.union(_counted(pieces.where("crowded"), length))
     removed = stage(whole.union(partly).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.collect_set(F.struct("low", "high")).alias("ranges")), "repeated-ranges")
 

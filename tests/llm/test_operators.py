@@ -128,8 +128,9 @@ def test_repeated_strings_equal_brute_force(spark, docs, empty):
     for (doc, _), t in zip(rows, raw, strict=True):
         gone = {j for i in range(len(t) - length + 1) if seen[t[i : i + length]] > 1 for j in range(i, i + length)}
         want[(doc, len(t), len(gone), sum(j - 1 not in gone for j in gone), bytes(b for j, b in enumerate(t) if j not in gone))] += 1
-    got = repeated_spans.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length).collect()
-    assert Counter((r[0], r[1], r[2], r[3], bytes(r[4])) for r in got) == want
+    for key_texts in (repeated_spans.KEY_TEXTS, 1):  # with 1, no two differing stretches meet in a task
+        got = repeated_spans.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length, key_texts).collect()
+        assert Counter((r[0], r[1], r[2], r[3], bytes(r[4])) for r in got) == want
     assert repeated_spans.without_repeats(empty).count() == 0 and repeated_spans.without_repeats(docs).count() == len(rows)
 
 
