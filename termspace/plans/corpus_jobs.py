@@ -160,7 +160,7 @@ def corpus_bag_of_words(spark: SparkSession, tables_dir: str, list_name: str = "
     out = out_dir or new_run_dir(spark, "bag")
     bag.write.mode("overwrite").parquet(out)
     stored = spark.read.parquet(out)
-    log.info("bag: %d tokens", stored.count())
+    log.info("bag: %d of %d corpus tokens", stored.count(), corpus.count())
     return stored
 
 
@@ -172,17 +172,20 @@ SELECT path, pos, term FROM bag"""
 CORPUS_BAG_OF_WORDS_SQL = corpus_bag_of_words_sql()
 
 
-def per_document_bags(spark: SparkSession, tables_dir: str, list_name: str = "default") -> DataFrame:
+def per_document_bags(spark: SparkSession, tables_dir: str, list_name: str = "default",
+                      out_dir: str | None = None) -> DataFrame:
     """One row per accepted document: path, name, its ordered bag terms and their number.
 
     Documents whose bag is empty still get a row. The terms of one document
     are ordered by position inside its own group, which is bounded by the
-    document's length.
+    document's length. The bags are written to one folder per document name,
+    `<out>/document=<name>`, and returned as read back. `out_dir` must not exist
+    yet: nothing that is already stored is replaced.
     """
     docs = ops.with_clean_terms(_documents(spark, tables_dir)).where(F.size("terms") > 0)
     bag = ops.remove_stop_words(ops.drop_short_tokens(ops.explode_terms(docs)), _stop_list(spark, tables_dir, list_name))
     grouped = bag.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("pos", "term"))).alias("_t"))
-    return (
+    bags = (
         docs.select("path").join(grouped, "path", "left")
         .select(
             "path",
@@ -191,6 +194,10 @@ def per_document_bags(spark: SparkSession, tables_dir: str, list_name: str = "de
         )
         .withColumn("n_terms", F.size("terms").cast("long"))
     )
+    out = out_dir or new_run_dir(spark, "bags")
+    named = bags.withColumn("document", F.col("name"))
+    named.repartition("document").write.partitionBy("document").parquet(out)
+    return spark.read.schema(bags.schema).parquet(out).select(*bags.columns)
 
 
 PER_DOCUMENT_BAGS_SQL = f"""WITH {corpus_ctes()}

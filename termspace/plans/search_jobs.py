@@ -317,9 +317,9 @@ def _batch_scores(index: Index, keyed: DataFrame) -> DataFrame:
 def _batch_results(index: Index, keyed: DataFrame) -> DataFrame:
     """request_id, rank, path, score: each request's top k (its own k)."""
     wanted = keyed.where(F.col("text").isNotNull() & (F.col("k") > 0))
-    kmax = wanted.groupBy("qkey").agg(F.max("k").alias("kmax"))
-    scores = _batch_scores(index, wanted).join(kmax, "qkey")
-    ranked = sx.rank_within(scores, "qkey", F.col("kmax")).select("qkey", "rank", "path", "score")
+    # Only a literal limit lets Spark cut each text's matches before the shuffle.
+    largest = wanted.agg(F.max("k")).first()[0] or 0
+    ranked = sx.rank_within(_batch_scores(index, wanted), "qkey", int(largest)).select("qkey", "rank", "path", "score")
     requests = wanted.select(F.col("query_id").alias("request_id"), "qkey", "k")
     return requests.join(ranked, "qkey").where(F.col("rank") <= F.col("k")).select("request_id", "rank", "path", "score")
 
@@ -376,9 +376,10 @@ def zero_result_requests(spark: SparkSession, tables_dir: str, list_name: str =
     """Requests with no result and why: 'no_text', 'zero_k' or 'no_match'."""
     index = corpus_index(spark, tables_dir, list_name)
     keyed = _keyed(logged_queries(spark, tables_dir))
-    texts = _texts(keyed)
-    with_terms = sx.query_tokens(texts, key="qkey").select("qkey").distinct()
-    matched = _batch_scores(index, keyed).select("qkey").distinct()
+    terms = sx.query_tokens(_texts(keyed), key="qkey").select("qkey", "term")
+    with_terms = terms.select("qkey").distinct()
+    # Each vocabulary term occurs in some document, which scores above 0 if the term has weight.
+    matched = terms.join(index.term_stats.where("idf > 0").select("term"), "term").select("qkey").distinct()
     flags = (
         keyed.join(with_terms.withColumn("has_terms", F.lit(True)), "qkey", "left")
         .join(matched.withColumn("has_match", F.lit(True)), "qkey", "left")

@@ -8,7 +8,7 @@ import io
 import pytest
 
 from termspace.operators import search as sx
-from termspace.plans import search_jobs, similarity_jobs
+from termspace.plans import corpus_jobs, search_jobs, similarity_jobs
 from termspace.plans.index_build import corpus_index
 
 
@@ -39,3 +39,15 @@ def test_no_pairing_without_keys(spark, small, job):
     plan = _plan(job(spark, small))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_batch_search_cuts_matches_before_the_shuffle(spark, small):
+    index = corpus_index(spark, small)
+    results = search_jobs._batch_results(index, search_jobs._keyed(search_jobs.logged_queries(spark, small)))
+    assert "WindowGroupLimit" in _plan(results)
+
+
+def test_bags_are_written_one_folder_per_document_name(spark, small, scratch):
+    bags = corpus_jobs.per_document_bags(spark, small, out_dir=f"{scratch}/bags")
+    folders = spark.read.parquet(f"{scratch}/bags").select("document").distinct().count()
+    assert folders == bags.select("name").distinct().count() > 1
