@@ -195,8 +195,11 @@ def without_repeats(docs: DataFrame, length: int = 400, key_texts: int = KEY_TEX
     cut = F.transform("pieces", lambda p: F.struct(p["key"].alias("key"), p["first"].alias("first"), p["anchor"].alias("anchor"), p["crowded"].alias("crowded"),
                       F.substring("bytes", (p["first"] + 1).cast("int"), (p["windows"] + length - 1).cast("int")).alias("bytes")))
     pieces = texts.join(wanted.hint("shuffle_hash"), same(wanted)).select("doc_id", "text_hash", F.explode(cut).alias("p")).select("doc_id", "text_hash", "p.*")
+    crowded = not alike.where(F.col("kinds") > key_texts).isEmpty()
+    if crowded:
+        pieces = stage(pieces, "pieces")  # read twice; the texts are shuffled for it once
     partly = _compared(pieces.where("not crowded").drop("crowded"), length)
-    if not alike.where(F.col("kinds") > key_texts).isEmpty():
+    if crowded:
         partly = partly.union(_counted(pieces.where("crowded"), length))
     removed = stage(whole.union(partly).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.collect_set(F.struct("low", "high")).alias("ranges")), "repeated-ranges")
