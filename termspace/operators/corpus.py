@@ -14,12 +14,12 @@ from termspace.functions import text as tx
 from termspace.session import broadcast_if_small
 
 
-def corpus_versions(doc_files: DataFrame) -> DataFrame:
+def corpus_versions(doc_files: DataFrame, latest: bool = False) -> DataFrame:
     """One row per distinct path: the version first listed, with its content.
 
-    The earliest `listed_at` wins; among rows tied on it the content least in
-    byte order wins, null content first. Later listings of a path are edits
-    and are ignored. The per-path minimum is computed without the content
+    The earliest `listed_at` wins (with `latest`, the last one, which
+    `first_listed_at` then holds); among rows tied on it the content least in
+    byte order wins, null content first. Other listings of a path are ignored. The per-path minimum is computed without the content
     column (partial aggregation, so a path listed very often never lands in
     one task with all its bytes); the content is then fetched with an
     equi-join on (path, listed_at), which spreads the listings of a hot path
@@ -27,8 +27,9 @@ def corpus_versions(doc_files: DataFrame) -> DataFrame:
 
     Columns: path, name, source, first_listed_at, length, n_listings, content.
     """
+    pick = F.max if latest else F.min
     firsts = doc_files.groupBy("path").agg(
-        F.min("listed_at").alias("first_listed_at"),
+        pick("listed_at").alias("first_listed_at"),
         F.count(F.lit(1)).alias("n_listings"),
     )
     listed = doc_files.select(

@@ -83,6 +83,14 @@ def next_batch_id(ledger: DataFrame) -> int:
     return (ledger.agg(F.max("batch_id")).first()[0] or 0) + 1
 
 
+def next_version(spark: SparkSession, root: str, ledger: DataFrame) -> int:
+    """The batch id of the next update: above every committed version and every batch id.
+
+    The newest paths may have left the ledger again, so its rows alone don't tell.
+    """
+    return max([next_batch_id(ledger), *(v + 1 for v in committed_versions(spark, root))])
+
+
 def committed_ledger(listed_paths: DataFrame, ledger: DataFrame, batch_id: int) -> DataFrame:
     """The ledger after an update: every listed path with its first batch id, new paths get `batch_id`.
 

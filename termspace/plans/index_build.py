@@ -9,6 +9,9 @@ An index is a folder of four Parquet tables:
 * ``term_stats`` one row per vocabulary term: term, df, idf;
 * ``stopwords``  the stop list the build used.
 
+An index that is updated in place keeps manifest and postings in one folder
+per batch, and a fifth table, ``removed``, of the paths each batch took out.
+
 Weights, ordinals and matrices are derived on demand, because every new
 document changes N and with it every weight.
 """
@@ -27,7 +30,7 @@ from termspace.functions import text as tx
 from termspace.operators import corpus as ops
 from termspace.operators import index as idx
 from termspace.operators import matrix as mx
-from termspace.session import new_run_dir
+from termspace.session import new_run_dir, path_exists
 from termspace.sources import tables as src
 
 MANIFEST = T.StructType([
@@ -57,9 +60,30 @@ TERM_STATS = T.StructType([
 
 STOPWORDS = T.StructType([T.StructField("term", T.StringType())])
 
+REMOVED = T.StructType([T.StructField("path", T.StringType()), T.StructField("batch", T.LongType())])
+
 TABLES = {"manifest": MANIFEST, "postings": POSTINGS, "term_stats": TERM_STATS, "stopwords": STOPWORDS}
 
 
+def live_rows(spark: SparkSession, root: str, name: str, before: int | None = None) -> DataFrame:
+    """Rows of the manifest or postings, less those of documents that a later batch took out.
+
+    With `before`, the table as it stood before that batch.
+    """
+    schema = TABLES[name]
+    batched = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    rows = spark.read.schema(batched).parquet(f"{root}/{name}")
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
+    if path_exists(spark, f"{root}/removed"):
+        removed = spark.read.schema(REMOVED).parquet(f"{root}/removed")
+        if before is not None:
+            removed = removed.where(F.col("batch") < before)
+        last = removed.groupBy(F.col("path").alias("gone")).agg(F.max("batch").alias("gone_in"))
+        rows = rows.join(last, (F.col("path") == F.col("gone")) & (F.col("batch") < F.col("gone_in")), "left_anti")
+    return rows.select(*schema.fieldNames())
+
+
 @dataclass(frozen=True)
 class Index:
     """A stored index: its folder and the number of accepted documents N."""
@@ -69,8 +93,8 @@ class Index:
     n_docs: int
 
     def table(self, name: str) -> DataFrame:
-        # Updated indexes keep manifest and postings in one folder per batch;
-        # the batch column found in the folder names is not part of the table.
+        if name in ("manifest", "postings"):
+            return live_rows(self.spark, self.root, name)
         schema = TABLES[name]
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}").select(*schema.fieldNames())
 
@@ -96,12 +120,16 @@ class Index:
 
     @property
     def term_ordinals(self) -> DataFrame:
-        """term_id 0..V-1 in term order, and term; stored with the statistics."""
+        """term_id 0..V-1 in term order, and term; stored by a full build, else numbered here."""
+        if not path_exists(self.spark, f"{self.root}/term_ordinals"):
+            return mx.term_ordinals(self.term_stats).select("term_id", "term")
         return self.spark.read.parquet(f"{self.root}/term_ordinals").select("term_id", "term")
 
     @property
     def doc_ordinals(self) -> DataFrame:
-        """doc_index 0..N-1 in path order, path and name; stored with the statistics."""
+        """doc_index 0..N-1 in path order, path and name; stored by a full build, else numbered here."""
+        if not path_exists(self.spark, f"{self.root}/doc_ordinals"):
+            return mx.document_ordinals(self.accepted).select("doc_index", "path", "name")
         return self.spark.read.parquet(f"{self.root}/doc_ordinals").select("doc_index", "path", "name")
 
     def weights(self) -> DataFrame:
@@ -135,30 +163,16 @@ def bag_tokens(tokenized: DataFrame, stop_list: DataFrame) -> DataFrame:
     return ops.remove_stop_words(ops.drop_short_tokens(tokens), stop_list)
 
 
-def write_postings(postings: DataFrame, path: str, mode: str = "overwrite") -> None:
-    # Sorting each file by term narrows every row group's term range, so a
-    # search that filters on its terms reads few row groups.
-    postings.sortWithinPartitions("term").write.mode(mode).parquet(path)
+def write_postings(postings: DataFrame, path: str) -> None:
+    # Each file covers a narrow range of terms, so a search that filters on its
+    # terms opens few files. The path splits the range of a very common term.
+    ranged = postings.repartitionByRange("term", "path").sortWithinPartitions("term", "path")
+    ranged.write.mode("overwrite").parquet(path)
 
 
 def write_manifest(manifest: DataFrame, path: str) -> None:
-    # Sorted by path inside each file, so a lookup of a few paths reads only
-    # the row groups whose path range holds them.
-    manifest.sortWithinPartitions("path").write.mode("overwrite").parquet(path)
-
-
-def write_term_stats(spark: SparkSession, root: str, posting_paths: list[str], n_docs: int) -> None:
-    """Write the term statistics, then the ordinals that follow from them and the manifest."""
-    postings = spark.read.schema(POSTINGS).parquet(*posting_paths)
-    idx.term_statistics(postings, n_docs).write.mode("overwrite").parquet(f"{root}/term_stats")
-    stats = spark.read.schema(TERM_STATS).parquet(f"{root}/term_stats")
-    mx.term_ordinals(stats).write.mode("overwrite").parquet(f"{root}/term_ordinals")
-    manifest = spark.read.schema(MANIFEST).parquet(f"{root}/manifest").select(*MANIFEST.fieldNames())
-    mx.document_ordinals(manifest.where(F.col("accepted"))).write.mode("overwrite").parquet(f"{root}/doc_ordinals")
-
-
-def count_accepted(spark: SparkSession, manifest_paths: list[str]) -> int:
-    return spark.read.schema(MANIFEST).parquet(*manifest_paths).where(F.col("accepted")).count()
+    # Each file covers a narrow range of paths, for lookups of a few documents.
+    manifest.repartitionByRange("path").sortWithinPartitions("path").write.mode("overwrite").parquet(path)
 
 
 def write_batch(spark: SparkSession, versions: DataFrame, stop: DataFrame, root: str, batch: int) -> None:
@@ -175,11 +189,16 @@ def write_batch(spark: SparkSession, versions: DataFrame, stop: DataFrame, root:
         tokenized.unpersist()
 
 
+def write_removed(paths: DataFrame, root: str, batch: int) -> None:
+    """Take documents of earlier batches out of the index, as part of `batch`."""
+    paths.select("path").write.mode("overwrite").parquet(f"{root}/removed/batch={batch}")
+
+
 def refresh_statistics(spark: SparkSession, root: str) -> Index:
-    """Recompute N, df and idf over every batch of the index, after its postings are written."""
-    n_docs = count_accepted(spark, [f"{root}/manifest"])
-    write_term_stats(spark, root, [f"{root}/postings"], n_docs)
-    return Index(spark, root, n_docs)
+    """Recompute N, df and idf over the whole index, after its postings are written."""
+    index = open_index(spark, root)
+    idx.term_statistics(index.postings, index.n_docs).write.mode("overwrite").parquet(f"{root}/term_stats")
+    return index
 
 
 def build_index(spark: SparkSession, doc_files: DataFrame, stop_list: DataFrame, root: str) -> Index:
@@ -198,14 +217,15 @@ def build_index(spark: SparkSession, doc_files: DataFrame, stop_list: DataFrame,
         write_postings(idx.term_frequencies(bag_tokens(tokenized, stop)), f"{root}/postings")
     finally:
         tokenized.unpersist()
-    n_docs = count_accepted(spark, [f"{root}/manifest"])
-    write_term_stats(spark, root, [f"{root}/postings"], n_docs)
-    return Index(spark, root, n_docs)
+    index = refresh_statistics(spark, root)
+    mx.term_ordinals(index.term_stats).write.mode("overwrite").parquet(f"{root}/term_ordinals")
+    mx.document_ordinals(index.accepted).write.mode("overwrite").parquet(f"{root}/doc_ordinals")
+    return index
 
 
 def open_index(spark: SparkSession, root: str) -> Index:
     """Open an index folder written by `build_index` or an update."""
-    return Index(spark, root, count_accepted(spark, [f"{root}/manifest"]))
+    return Index(spark, root, live_rows(spark, root, "manifest").where(F.col("accepted")).count())
 
 
 _BUILT: dict[tuple, Index] = {}

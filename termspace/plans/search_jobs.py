@@ -16,7 +16,8 @@ from termspace.operators import corpus as ops
 from termspace.operators import index as idx
 from termspace.operators import search as sx
 from termspace.plans.corpus_sql import QUERY_TERMS, corpus_ctes
-from termspace.plans.index_build import Index, corpus_index
+from termspace.plans.index_build import Index, corpus_index, open_index
+from termspace.plans.update_jobs import stored_index
 from termspace.session import broadcast_if_small, new_run_dir
 from termspace.sources import tables as src
 
@@ -29,8 +30,10 @@ PUSHDOWN_TERMS = 1000
 RESULT_COLUMNS = ["rank", "path", "name", "url", "score", "snippet"]
 
 
-def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.decode_documents(ops.corpus_versions(src.read_doc_files(spark, tables_dir)))
+def requested_documents(doc_files: DataFrame, search_log: DataFrame) -> DataFrame:
+    """path and text of the corpus files that logged requests name; no other file is shuffled or decoded."""
+    named = search_log.where(F.col("mode") == "document").select(F.col("doc_path").alias("path")).distinct()
+    return ops.decode_documents(ops.corpus_versions(doc_files.join(named, "path", "left_semi")))
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,12 +180,10 @@ def document_as_query_search(spark: SparkSession, tables_dir: str, path: str | N
     Without a path, the first path of the manifest in binary order is used.
     """
     index = corpus_index(spark, tables_dir)
-    docs = _documents(spark, tables_dir)
+    doc_files = src.read_doc_files(spark, tables_dir)
     if path is None:
-        chosen = docs.select(F.min("path").alias("path"))
-        text = docs.join(chosen, "path").select("text")
-    else:
-        text = docs.where(F.col("path") == path).select("text")
+        path = doc_files.agg(F.min("path")).first()[0]
+    text = ops.decode_documents(ops.corpus_versions(doc_files.where(F.col("path") == path))).select("text")
     return search_text(index, text, k, None)
 
 
@@ -223,7 +224,8 @@ PAGE_AS_QUERY_SEARCH_SQL = single_query_sql(
 
 def logged_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """query_id, mode, text, k of every distinct logged request."""
-    return sx.make_queries(src.read_search_log(spark, tables_dir), _documents(spark, tables_dir), _pages(spark, tables_dir))
+    log = src.read_search_log(spark, tables_dir)
+    return sx.make_queries(log, requested_documents(src.read_doc_files(spark, tables_dir), log), _pages(spark, tables_dir))
 
 
 def make_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,9 +326,25 @@ def _batch_results(index: Index, keyed: DataFrame) -> DataFrame:
     return requests.join(ranked, "qkey").where(F.col("rank") <= F.col("k")).select("request_id", "rank", "path", "score")
 
 
-def answer_requests(index: Index, search_log: DataFrame, documents: DataFrame, pages: DataFrame) -> DataFrame:
+def answer_requests(index: Index, search_log: DataFrame, doc_files: DataFrame, pages: DataFrame) -> DataFrame:
     """request_id, rank, path, score of each distinct request in `search_log` rows."""
-    return _batch_results(index, _keyed(sx.make_queries(search_log, documents, pages)))
+    return _batch_results(index, _keyed(sx.make_queries(search_log, requested_documents(doc_files, search_log), pages)))
+
+
+def search_stored_index(spark: SparkSession, tables_dir: str, index_root: str | None = None) -> DataFrame:
+    """request_id, rank, path, score of every logged keyword request, from a stored index alone.
+
+    `index_root` is an index folder that any earlier application wrote; the
+    corpus files are not read. Without one, the files of the landing ledger
+    are indexed first.
+    """
+    if index_root is None:
+        index_root, _ = stored_index(spark, tables_dir)
+    asked = src.read_search_log(spark, tables_dir).where(F.col("mode") == "keywords").dropDuplicates(["request_id"])
+    queries = asked.select(
+        F.col("request_id").alias("query_id"), F.col("query_text").alias("text"), F.coalesce("top_k", F.lit(10)).alias("k")
+    )
+    return _batch_results(open_index(spark, index_root), _keyed(queries))
 
 
 def batch_search_requests(spark: SparkSession, tables_dir: str, list_name: str = "default",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -39,15 +38,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{storage_root(spark)}/termspace/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of a `file:` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path or path.startswith(("hdfs:", "s3", "gs:", "abfs")):
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder or file exists, through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
@@ -56,27 +46,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(conf).exists(hpath)
 
 
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (never an input path)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(conf)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after counting the side; larger sides are shuffled."""
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
-
-
-def ensure_dir(path: str) -> None:
-    lp = local_path(path)
-    if lp is not None:
-        os.makedirs(lp, exist_ok=True)
