@@ -116,10 +116,9 @@ def term_histograms(spark: SparkSession, tables_dir: str, list_name: str = "defa
     """Dense histograms: path, doc_index, term_id, term, tf for all N x V pairs.
 
     Each document's counts are expanded in place from its sparse vector (runs
-    of zeros between its terms), so the N x V rows are generated inside the
-    tasks that hold the documents and never shuffled; the term is attached
-    through a broadcast of the vocabulary when its size allows. The result
-    is also written, one folder per document name.
+    of zeros between its terms); the term is attached through a broadcast of
+    the vocabulary when its size allows. The result is also written, one
+    folder per document name with one ordered file per document.
     """
     index = corpus_index(spark, tables_dir, list_name)
     vocab = _vocabulary(index)
@@ -135,7 +134,8 @@ def term_histograms(spark: SparkSession, tables_dir: str, list_name: str = "defa
         "path", "doc_index", "term_id", "term", "tf", "name"
     )
     out = out_dir or new_run_dir(spark, "histograms")
-    dense.sortWithinPartitions("name", "path", "term_id").write.mode("overwrite").partitionBy("name").parquet(out)
+    ordered = dense.repartition("name", "path").sortWithinPartitions("name", "path", "term_id")
+    ordered.write.mode("overwrite").partitionBy("name").parquet(out)
     return spark.read.parquet(out).select("path", "doc_index", "term_id", "term", "tf")
 
 
@@ -370,12 +370,9 @@ def export_term_counts_text(spark: SparkSession, tables_dir: str, list_name: str
     df_rows = stats.select(F.lit("doc_freq").alias("kind"), null_name.alias("name"), F.col("term_id").alias("line_no"), pair(F.col("term"), F.col("df")).alias("line"))
     chosen = _last_path_per_name(index.manifest)
     n_terms = index.term_stats.count()
-    # One sparse vector per chosen document, partitioned by name: each name's
-    # dense lines are then generated and written by one task, with no
-    # shuffle of the N x V lines themselves.
     docs = _doc_ordinals(index).join(chosen.select("path"), "path", "left_semi")
     vectors = mx.assemble_vectors(mx.sparse_cells(index.postings, docs, vocab, "tf"), docs, n_terms, "long")
-    named = vectors.select("path", "indices", "values", tx.document_name("path").alias("name")).repartition("name")
+    named = vectors.select("path", "indices", "values", tx.document_name("path").alias("name"))
     counts = named.select(
         "name", F.posexplode(mx.dense_array(F.col("indices"), F.col("values"), n_terms, "long")).alias("line_no", "tf")
     ).withColumn("line_no", F.col("line_no").cast("long"))
@@ -388,7 +385,8 @@ def export_term_counts_text(spark: SparkSession, tables_dir: str, list_name: str
     # export and the returned rows both read.
     hist_rows.write.mode("overwrite").parquet(f"{out}/histogram_rows")
     hist_rows = spark.read.parquet(f"{out}/histogram_rows")
-    (hist_rows.sortWithinPartitions("name", "line_no").select("name", "line")
+    # One document per name, so a name's lines are as many as the vocabulary: one task writes its one file.
+    (hist_rows.repartition("name").sortWithinPartitions("name", "line_no").select("name", "line")
      .write.mode("overwrite").partitionBy("name").text(f"{out}/histograms"))
     return voc_rows.unionByName(df_rows).unionByName(hist_rows)
 
