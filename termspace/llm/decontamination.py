@@ -1,15 +1,19 @@
 """Benchmark questions that leaked into a corpus, re-parameterised ones included.
 
-Numbers, names and units become typed placeholders. Windows of the resulting
-templates are matched by hash, and a passage counts as leaked only if its slots
-are filled consistently: one value of the question always stands for the same
-value in the document.
+Windows of the plain words, in lower case, find passages copied word for word.
+For the others, numbers, names and units become typed placeholders. Windows of
+the resulting templates are matched by hash too, and a passage counts as leaked
+only if its slots are filled consistently: one value of the question always
+stands for the same value in the document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from termspace.llm.tables import read, stage, whole_text
 from termspace.session import broadcast_if_small
@@ -19,6 +23,7 @@ PASSAGE_WINDOWS = 9  # 13 words in a row
 LEAST_LITERALS = 3  # words of a window that are not placeholders
 CONSISTENT = 0.8
 NUMBER, NAME, UNIT = -1, -2, -3
+PLAIN, TEMPLATE = 0, 1  # kinds of windows
 
 # Units of measure and currency in their usual written forms.
 UNITS = [
@@ -40,30 +45,48 @@ def template_word(word: Column) -> Column:
     )
 
 
-def template_windows(rows: DataFrame, key: str) -> DataFrame:
-    """`key`, `position`, `window` (hash of WORDS template words) and `slot`.
+def windows_of(kind: int, codes: str, slot: Callable[[Column], Column], literals: bool) -> Column:
+    """The windows over the array column `codes`, as structs.
 
-    `slot` is the hash of the first word if it is a placeholder, else null.
+    `window` hashes the kind and WORDS codes, `start` and `end` (exclusive) are
+    its words in the text, `slot` is what `slot` gives for its first position.
+    """
+    none = F.array().cast("array<int>")
+    places = F.when(F.size(codes) >= WORDS, F.sequence(F.lit(0), F.size(codes) - WORDS)).otherwise(none)
+
+    def window(i: Column) -> Column:
+        held = [F.get(codes, i + k) for k in range(WORDS)]
+        fields = {"kind": F.lit(kind), "position": i, "window": F.xxhash64(F.lit(kind), *held), "slot": slot(i), "start": i, "end": i + WORDS}
+        if literals:
+            fields["literals"] = sum((h >= 0).cast("int") for h in held)
+        return F.struct(*(c.alias(name) for name, c in fields.items()))
+
+    return F.transform(places, window)
+
+
+def text_windows(rows: DataFrame, key: str, literals: bool = False) -> DataFrame:
+    """The windows of each text: of its plain words in lower case, and of its template.
+
+    `slot` is the hash of the first word if it is a placeholder of a template,
+    else null. With `literals`, the words that are no placeholders are counted.
     """
     words = rows.select(key, F.array_remove(F.split(whole_text(), r"[^\p{L}\p{N}]+"), "").alias("words"))
-    typed = words.select(key, "words", F.transform("words", template_word).alias("template"))
-    at = lambda i, k: F.get("template", i + k)
-    windows = F.transform(
-        F.when(F.size("template") >= WORDS, F.sequence(F.lit(0), F.size("template") - WORDS)).otherwise(F.array().cast("array<int>")),
-        lambda i: F.struct(F.xxhash64(*(at(i, k) for k in range(WORDS))).alias("window"), F.when(at(i, 0) < 0, F.xxhash64(F.get("words", i))).alias("slot")))
-    return typed.select(key, F.posexplode(windows).alias("position", "made")).select(key, "position", "made.window", "made.slot")
+    coded = words.select(key, F.transform("words", lambda w: F.xxhash64(F.lower(w))).alias("plain"), F.transform("words", template_word).alias("template"))
+    windows = F.concat(
+        windows_of(PLAIN, "plain", lambda i: F.lit(None).cast("long"), literals),
+        windows_of(TEMPLATE, "template", lambda i: F.when(F.get("template", i) < 0, F.get("plain", i)), literals))
+    return coded.select(key, F.explode(windows).alias("made")).select(key, "made.*")
 
 
 def item_windows(benchmark: DataFrame) -> DataFrame:
-    """The windows of each benchmark item that hold enough literal words, and how many it has."""
-    words = benchmark.select("item_id", F.array_remove(F.split(whole_text(), r"[^\p{L}\p{N}]+"), "").alias("words"))
-    literal = words.select("item_id", F.transform("words", lambda w: (template_word(w) >= 0).cast("int")).alias("literal"))
-    counted = literal.select("item_id", F.posexplode("literal").alias("position", "one"), "literal").select(
-        "item_id", "position", F.aggregate(F.slice("literal", F.col("position") + 1, WORDS), F.lit(0), lambda a, x: a + x).alias("literals"))
-    windows = template_windows(benchmark, "item_id").dropDuplicates(["item_id", "position"])
-    rich = windows.join(counted.dropDuplicates(["item_id", "position"]), ["item_id", "position"]).where(F.col("literals") >= LEAST_LITERALS)
-    sizes = rich.groupBy("item_id").agg(F.count("*").alias("item_windows"))
-    return rich.join(sizes, "item_id").select("window", "item_id", F.col("position").alias("item_position"), F.col("slot").alias("item_slot"), "item_windows")
+    """The windows of each benchmark item, and how many of their kind it has.
+
+    All windows of plain words count, those of a template only with enough literal words.
+    """
+    windows = text_windows(benchmark, "item_id", literals=True).dropDuplicates(["item_id", "kind", "position"])
+    rich = windows.where((F.col("kind") == PLAIN) | (F.col("literals") >= LEAST_LITERALS))
+    sizes = rich.groupBy("item_id", "kind").agg(F.count("*").alias("item_windows"))
+    return rich.join(sizes, ["item_id", "kind"]).select("window", "item_id", F.col("position").alias("item_position"), F.col("slot").alias("item_slot"), "item_windows")
 
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -72,21 +95,31 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns `doc_id`, `item_id`, `first_word` and `n_words` of the passage in the
     document, and `reparameterised` (some slot holds another value than in the
     benchmark). A passage needs nine matching windows in step with the item, or
-    four fifths of the windows of a short item. Null and empty texts, and items
-    of fewer than five words, match nothing.
+    four fifths of the windows of a short item. Copied word for word, these must
+    follow each other, and upper and lower case are the same. Passages of one
+    item that overlap are one. Null and empty texts, and items of fewer than five words, match
+    nothing.
     """
     items = broadcast_if_small(stage(item_windows(benchmark), "benchmark-windows"))
-    hits = template_windows(docs, "doc_id").join(items, "window").withColumn("offset", F.col("position") - F.col("item_position"))
+    hits = text_windows(docs, "doc_id").join(items, "window").withColumn("offset", F.col("position") - F.col("item_position"))
     slots = F.collect_set(F.when(F.col("item_slot").isNotNull(), F.struct("item_slot", "slot")))
-    passages = hits.groupBy("doc_id", "item_id", "offset").agg(
+    passages = hits.groupBy("doc_id", "item_id", "kind", "offset").agg(
         F.count("*").alias("windows"), F.first("item_windows").alias("item_windows"),
-        F.min("position").alias("first_word"), F.max("position").alias("last"), slots.alias("slots"))
+        F.min("start").alias("start"), F.max("end").alias("end"), slots.alias("slots"),
+        F.array_sort(F.collect_set(F.when(F.col("kind") == PLAIN, F.col("start")))).alias("plain"))
     values = F.size(F.array_distinct(F.transform("slots", lambda s: s["item_slot"])))
-    long_enough = F.col("windows") >= F.least(F.lit(PASSAGE_WINDOWS), F.ceil(F.col("item_windows") * 0.8))
-    found = passages.where(long_enough & (values >= CONSISTENT * F.size("slots")))
-    return found.select(
-        "doc_id", "item_id", "first_word", (F.col("last") - F.col("first_word") + WORDS).alias("n_words"),
-        F.exists("slots", lambda s: s["item_slot"] != s["slot"]).alias("reparameterised"))
+    passages = passages.withColumn("needed", F.least(F.lit(PASSAGE_WINDOWS), F.ceil(F.col("item_windows") * 0.8)).cast("int"))
+    found = passages.where((F.col("windows") >= F.col("needed")) & (values >= CONSISTENT * F.size("slots")))
+    # Plain windows count only in a row: what stands between them would be another value in a slot, or another text.
+    in_a_row = F.filter("plain", lambda p, i: F.get("plain", i + F.col("needed") - 1) == p + F.col("needed") - 1)
+    found = found.withColumn("rows", in_a_row).where((F.col("kind") != PLAIN) | (F.size("rows") > 0)).select(
+        "doc_id", "item_id", F.coalesce(F.array_min("rows"), "start").alias("start"),
+        F.coalesce(F.array_max("rows") + F.col("needed") - 1 + WORDS, "end").alias("end"), F.exists("slots", lambda s: s["item_slot"] != s["slot"]).alias("changed"))
+    in_order = Window.partitionBy("doc_id", "item_id").orderBy("start", "end")
+    apart = F.col("start") >= F.coalesce(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    numbered = found.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("doc_id", "item_id", "passage").agg(
+        F.min("start").alias("first_word"), (F.max("end") - F.min("start")).alias("n_words"), F.bool_or("changed").alias("reparameterised")).drop("passage")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

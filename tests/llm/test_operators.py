@@ -162,6 +162,14 @@ def test_reparameterised_questions_are_found(spark, docs, empty):
     assert decontamination.without_leaks(docs, benchmark).count() == len(odd_texts()) and decontamination.leaked_passages(empty, benchmark).count() == 0
 
 
+def test_benchmark_passages_are_found_in_any_case(spark):
+    question = "the river Anna Maria Lopez crossed in spring runs north of Old Castle Hill and is 40 miles long"
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    texts = [(1, "before it " + question.upper()), (2, question.title() + " After"), (3, question.lower()), (4, question), (5, prose(9, 80).upper())]
+    found = decontamination.leaked_passages(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2, 19, False), (2, 1, 0, 19, False), (3, 1, 0, 19, False), (4, 1, 0, 19, False)]
+
+
 def test_personal_data_matches_plain_patterns(spark, docs, empty):
     text = "x\x01 mail a.b@c.example.d_e@f.example 1.2.3.4.5.6.7.300 card 4111 1111 1111 1111, +1 (555) 010-9999 é 999.1.1.1"
     row = personal_data.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
