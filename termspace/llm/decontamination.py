@@ -4,7 +4,7 @@ Windows of the plain words, in lower case, find passages copied word for word.
 For the others, numbers, names and units become typed placeholders. Windows of
 the resulting templates are matched by hash too, and a passage counts as leaked
 only if its slots are filled consistently: one value of the question always
-stands for the same value in the document.
+stands for the same value in the document, whatever its number of words.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ PASSAGE_WINDOWS = 9  # 13 words in a row
 LEAST_LITERALS = 3  # words of a window that are not placeholders
 CONSISTENT = 0.8
 NUMBER, NAME, UNIT = -1, -2, -3
-PLAIN, TEMPLATE = 0, 1  # kinds of windows
+PLAIN, TEMPLATE, RUNS = 0, 1, 2  # kinds of windows
 
 # Units of measure and currency in their usual written forms.
 UNITS = [
@@ -45,37 +45,62 @@ def template_word(word: Column) -> Column:
     )
 
 
-def windows_of(kind: int, codes: str, slot: Callable[[Column], Column], literals: bool) -> Column:
-    """The windows over the array column `codes`, as structs.
+def windows_of(kind: int, codes: Column, at: Column, literals: bool, slots: Callable[[Column], dict[str, Column]]) -> Column:
+    """The windows of WORDS `codes` at the places `at`, as structs.
 
-    `window` hashes the kind and WORDS codes, `start` and `end` (exclusive) are
-    its words in the text, `slot` is what `slot` gives for its first position.
+    `slots` gives the fields that tell a window's words in the text and its first slot.
     """
-    none = F.array().cast("array<int>")
-    places = F.when(F.size(codes) >= WORDS, F.sequence(F.lit(0), F.size(codes) - WORDS)).otherwise(none)
 
     def window(i: Column) -> Column:
         held = [F.get(codes, i + k) for k in range(WORDS)]
-        fields = {"kind": F.lit(kind), "position": i, "window": F.xxhash64(F.lit(kind), *held), "slot": slot(i), "start": i, "end": i + WORDS}
+        fields = {"kind": F.lit(kind), "position": i, "window": F.xxhash64(F.lit(kind == PLAIN), *held)} | slots(i)
         if literals:
             fields["literals"] = sum((h >= 0).cast("int") for h in held)
         return F.struct(*(c.alias(name) for name, c in fields.items()))
 
-    return F.transform(places, window)
+    return F.transform(at, window)
 
 
 def text_windows(rows: DataFrame, key: str, literals: bool = False) -> DataFrame:
     """The windows of each text: of its plain words in lower case, and of its template.
 
-    `slot` is the hash of the first word if it is a placeholder of a template,
-    else null. With `literals`, the words that are no placeholders are counted.
+    In a template, placeholders of one type in a row are one slot (RUNS), so
+    that '40' and '1,200' fill the same place. Where that changes a window, the
+    one with a placeholder for each word is listed too (TEMPLATE). `start` and
+    `end` (exclusive) are the window's words in the text, `slot` is the hash of
+    the first slot's words if the window begins with one, else null, `width`
+    their number and `last` the hash of the last one; `tail` is the number of
+    words in the window's last place. With `literals`, the
+    words that are no placeholders are counted.
     """
     words = rows.select(key, F.array_remove(F.split(whole_text(), r"[^\p{L}\p{N}]+"), "").alias("words"))
     coded = words.select(key, F.transform("words", lambda w: F.xxhash64(F.lower(w))).alias("plain"), F.transform("words", template_word).alias("template"))
+    repeats = lambda i: (F.get("template", i) < 0) & (F.get("template", i) == F.get("template", i + 1))
+    every = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    begins = F.filter(every(F.size("template")), lambda i: (i == 0) | ~F.coalesce(repeats(i - 1), F.lit(False)))
+    begun = coded.withColumn("begins", begins)
+    runs = begun.withColumn("runs", F.transform("begins", lambda i: F.get("template", i)))
+    null = F.lit(None).cast("long")
+
+    def word_slot(i: Column) -> dict[str, Column]:
+        value = F.when(F.get("template", i) < 0, F.get("plain", i))
+        return {"slot": value, "start": i, "end": i + WORDS, "width": F.lit(1), "last": value, "tail": F.lit(1)}
+
+    def run_slot(i: Column) -> dict[str, Column]:
+        start, size = F.get("begins", i), F.size("plain")
+        width = F.coalesce(F.get("begins", i + 1), size) - start
+        value = F.when(width == 1, F.get("plain", start)).otherwise(F.xxhash64(F.slice("plain", start + 1, width)))
+        holds = F.get("runs", i) < 0
+        end = F.coalesce(F.get("begins", i + WORDS), size)
+        return {"slot": F.when(holds, value), "start": start, "end": end, "width": width,
+                "last": F.when(holds, F.get("plain", start + width - 1)), "tail": end - F.get("begins", i + WORDS - 1)}
+
+    inside = F.filter(every(F.size("template") - WORDS + 1), lambda i: repeats(i) | repeats(i + 1) | repeats(i + 2) | repeats(i + 3))
     windows = F.concat(
-        windows_of(PLAIN, "plain", lambda i: F.lit(None).cast("long"), literals),
-        windows_of(TEMPLATE, "template", lambda i: F.when(F.get("template", i) < 0, F.get("plain", i)), literals))
-    return coded.select(key, F.explode(windows).alias("made")).select(key, "made.*")
+        windows_of(PLAIN, F.col("plain"), every(F.size("plain") - WORDS + 1), literals, lambda i: word_slot(i) | {"slot": null, "last": null}),
+        windows_of(RUNS, F.col("runs"), every(F.size("runs") - WORDS + 1), literals, run_slot),
+        windows_of(TEMPLATE, F.col("template"), F.when(F.size("runs") < F.size("template"), inside).otherwise(F.array().cast("array<int>")), literals, word_slot))
+    return runs.select(key, F.explode(windows).alias("made")).select(key, "made.*")
 
 
 def item_windows(benchmark: DataFrame) -> DataFrame:
@@ -84,9 +109,12 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
     All windows of plain words count, those of a template only with enough literal words.
     """
     windows = text_windows(benchmark, "item_id", literals=True).dropDuplicates(["item_id", "kind", "position"])
-    rich = windows.where((F.col("kind") == PLAIN) | (F.col("literals") >= LEAST_LITERALS))
+    # A window without a run of placeholders is the same with a placeholder for each word.
+    single = windows.where((F.col("kind") == RUNS) & (F.col("end") - F.col("start") == WORDS)).withColumns({"kind": F.lit(TEMPLATE), "position": F.col("start")})
+    rich = windows.unionByName(single).where((F.col("kind") == PLAIN) | (F.col("literals") >= LEAST_LITERALS))
     sizes = rich.groupBy("item_id", "kind").agg(F.count("*").alias("item_windows"))
-    return rich.join(sizes, ["item_id", "kind"]).select("window", "item_id", F.col("position").alias("item_position"), F.col("slot").alias("item_slot"), "item_windows")
+    return rich.join(sizes, ["item_id", "kind"]).select(
+        "window", "item_id", "item_windows", *(F.col(c).alias(f"item_{c}") for c in ("kind", "position", "slot", "width", "last", "tail")))
 
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -101,12 +129,21 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     nothing.
     """
     items = broadcast_if_small(stage(item_windows(benchmark), "benchmark-windows"))
-    hits = text_windows(docs, "doc_id").join(items, "window").withColumn("offset", F.col("position") - F.col("item_position"))
-    slots = F.collect_set(F.when(F.col("item_slot").isNotNull(), F.struct("item_slot", "slot")))
+    hits = text_windows(docs, "doc_id").join(items, "window")
+    single = (F.col("item_kind") == TEMPLATE) & (F.col("end") - F.col("start") == WORDS)
+    hits = hits.where((F.col("kind") == F.col("item_kind")) | single).withColumn("kind", F.col("item_kind"))
+    hits = hits.withColumn("offset", F.when(F.col("kind") == RUNS, F.col("position")).otherwise(F.col("start")) - F.col("item_position"))
+    # A capitalised word or a number in front of the passage can run into its first slot, which then shows only its last word.
+    slot = F.when(F.col("item_slot").isNotNull(), F.struct("item_slot", "slot"))
+    wider = F.when(F.col("width") > F.col("item_width"), F.struct(slot.alias("slot"), (F.col("last") != F.col("item_last")).alias("differs")))
+    # So the passage takes no more words of its outer slots than the item has there.
+    first_word = F.col("start") + F.greatest(F.col("width") - F.col("item_width"), F.lit(0))
+    end = F.col("end") - F.greatest(F.col("tail") - F.col("item_tail"), F.lit(0))
     passages = hits.groupBy("doc_id", "item_id", "kind", "offset").agg(
         F.count("*").alias("windows"), F.first("item_windows").alias("item_windows"),
-        F.min("start").alias("start"), F.max("end").alias("end"), slots.alias("slots"),
+        F.min(first_word).alias("start"), F.max(end).alias("end"), F.collect_set(slot).alias("slots"), F.min_by(wider, "start").alias("first"),
         F.array_sort(F.collect_set(F.when(F.col("kind") == PLAIN, F.col("start")))).alias("plain"))
+    passages = passages.withColumn("slots", F.when(F.col("first").isNull(), F.col("slots")).otherwise(F.array_except("slots", F.array("first.slot"))))
     values = F.size(F.array_distinct(F.transform("slots", lambda s: s["item_slot"])))
     passages = passages.withColumn("needed", F.least(F.lit(PASSAGE_WINDOWS), F.ceil(F.col("item_windows") * 0.8)).cast("int"))
     found = passages.where((F.col("windows") >= F.col("needed")) & (values >= CONSISTENT * F.size("slots")))
@@ -114,7 +151,8 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     in_a_row = F.filter("plain", lambda p, i: F.get("plain", i + F.col("needed") - 1) == p + F.col("needed") - 1)
     found = found.withColumn("rows", in_a_row).where((F.col("kind") != PLAIN) | (F.size("rows") > 0)).select(
         "doc_id", "item_id", F.coalesce(F.array_min("rows"), "start").alias("start"),
-        F.coalesce(F.array_max("rows") + F.col("needed") - 1 + WORDS, "end").alias("end"), F.exists("slots", lambda s: s["item_slot"] != s["slot"]).alias("changed"))
+        F.coalesce(F.array_max("rows") + F.col("needed") - 1 + WORDS, "end").alias("end"),
+        (F.exists("slots", lambda s: s["item_slot"] != s["slot"]) | F.coalesce("first.differs", F.lit(False))).alias("changed"))
     in_order = Window.partitionBy("doc_id", "item_id").orderBy("start", "end")
     apart = F.col("start") >= F.coalesce(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     numbered = found.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))

@@ -170,6 +170,18 @@ def test_benchmark_passages_are_found_in_any_case(spark):
     assert sorted(map(tuple, found)) == [(1, 1, 2, 19, False), (2, 1, 0, 19, False), (3, 1, 0, 19, False), (4, 1, 0, 19, False)]
 
 
+def test_questions_with_values_of_other_lengths_are_found(spark):
+    question = "a train leaves the old station with 40 people and after the first stop it holds 40 people plus 12 more who paid 12 dollars each"
+    named = "Alice has ten apples in a basket and gives 3 of them to a friend so how many apples does Alice keep"
+    benchmark = spark.createDataFrame([(1, question), (2, named), (3, "Mary Ann eats ten apples")], "item_id long, text string")
+    texts = {
+        1: question.replace("40", "1,200"), 2: question.replace("12", "7.5"), 3: "Question: " + named.replace("Alice", "Mary Ann").replace("3", "1 000"),
+        4: "Question: " + named, 5: question.replace("40", "1,200", 1).replace("12", "7.5", 1), 6: "then John Smith eats ten apples"}
+    found = decontamination.leaked_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["reparameterised"]) for r in found) == [(1, 1, True), (2, 1, True), (3, 2, True), (4, 2, False), (6, 3, True)]
+    assert [(r["first_word"], r["n_words"]) for r in found if r["doc_id"] == 4] == [(1, len(named.split()))]
+
+
 def test_personal_data_matches_plain_patterns(spark, docs, empty):
     text = "x\x01 mail a.b@c.example.d_e@f.example 1.2.3.4.5.6.7.300 card 4111 1111 1111 1111, +1 (555) 010-9999 é 999.1.1.1"
     row = personal_data.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
