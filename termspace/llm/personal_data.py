@@ -27,6 +27,8 @@ PATTERNS = {
 }
 IDENTIFIER = r"(?<![A-Za-z0-9_.@%+-])(?=[A-Za-z_.@%+-]*+[0-9])[A-Za-z0-9_.@%+-]{6,}+"
 CONTEXT = r"(\p{L}+)([^\p{L}\p{N}]{1,4})$"
+# A word and its joint before anything that could be an identifier; signs that an identifier can begin with are not of the joint.
+ANNOUNCED = r"\p{L}++[^\p{L}\p{N}]{0,3}[^\p{L}\p{N}_.@%+-](?=[_.@%+-]*+[\p{L}\p{N}])"
 MARK = "\x01"
 ROUNDS = 3
 RELIABLE = 0.5  # share of a pattern's places that hold an identifier
@@ -81,14 +83,16 @@ def reliable_patterns(docs: DataFrame, places: DataFrame) -> DataFrame:
     """
     graph = stage(places.where("word <> ''").groupBy("word", "joint", "value").agg(F.count("*").alias("n"), F.max(F.col("seed").cast("int")).alias("seed")), "pattern-graph")
     repeated = graph.groupBy("word", "joint").count().where(F.col("count") >= LEAST_KNOWN)
-    announced = broadcast_if_small(stage(repeated.select("word").distinct(), "pattern-words"))
-    # How often each context word stands anywhere in the corpus.
-    words = docs.select(F.explode(F.split(F.lower(whole_text()), r"[^\p{L}]+")).alias("word"))
-    total = stage(words.join(announced, "word", "left_semi").groupBy("word").agg(F.count("*").alias("total")), "word-totals")
+    phrase = F.concat("word", "joint").alias("phrase")
+    announced = broadcast_if_small(stage(repeated.select("word", "joint", phrase), "pattern-phrases"))
+    # How often each context word stands before the same joint anywhere in the corpus.
+    text = F.replace(whole_text(), F.lit(MARK), F.lit("\x02"))
+    phrases = docs.select(F.explode(F.regexp_extract_all(text, F.lit(ANNOUNCED), F.lit(0))).alias("phrase")).select(F.lower("phrase").alias("phrase"))
+    total = stage(phrases.join(announced, "phrase").groupBy("word", "joint").agg(F.count("*").alias("total")), "phrase-totals")
     known = graph.groupBy("value").agg(F.max("seed").cast("double").alias("score"))
     for _ in range(ROUNDS):
         patterns = graph.join(known, "value").groupBy("word", "joint").agg(F.sum(F.col("n") * F.col("score")).alias("hits"), F.count_if(F.col("score") >= RELIABLE).alias("known"))
-        patterns = stage(patterns.join(total, "word").select("word", "joint", "known", F.least(F.lit(1.0), F.col("hits") / F.col("total")).alias("trust")), "patterns")
+        patterns = stage(patterns.join(total, ["word", "joint"]).select("word", "joint", "known", F.least(F.lit(1.0), F.col("hits") / F.col("total")).alias("trust")), "patterns")
         doubt = F.exp(F.sum(F.log1p(-F.least(F.col("trust"), F.lit(0.999)))))
         known = stage(graph.join(patterns, ["word", "joint"], "left").groupBy("value").agg(
             F.greatest(F.max("seed").cast("double"), 1 - F.coalesce(doubt, F.lit(1.0))).alias("score")), "identifiers")

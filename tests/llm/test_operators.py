@@ -195,6 +195,15 @@ def test_personal_data_matches_plain_patterns(spark, docs, empty):
     assert personal_data.personal_data(docs).count() == len(odd_texts()) and personal_data.personal_data(empty).count() == 0
 
 
+def test_contexts_are_trusted_by_word_and_joint(spark):
+    # Made-up addresses and member numbers: one word announces them through three joints, and is common in prose too.
+    joints = [": ", " ", " - "]
+    rows = [(i, f"filler contact{joints[i % 3]}u{i}@mail.example done") for i in range(12)] + [(20 + i, "we lost contact, then more") for i in range(30)]
+    rows += [(60 + k, f"filler contact{joint}QX-77-123{k} done") for k, joint in enumerate(joints)]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("found is not null").collect()
+    assert sorted(r["doc_id"] for r in found) == [60, 61, 62]
+
+
 def test_graph_search_finds_the_nearest(spark):
     x = np.random.default_rng(2).normal(size=(600, 16)).astype(np.float32)
     x[300:340] = x[20]
