@@ -14,19 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from termspace.llm.tables import read, stage, whole_text
+from termspace.llm import token_counts
+from termspace.llm.tables import read, stage
 
 EXACT_LENGTHS = 1024  # longer ones are rounded up to the next of 64 steps an octave
 STEPS = 64
 SHARD_ROWS = 20_000  # documents numbered in one task, on average
 
 
-def word_count(text: Column) -> Column:
-    """Words between blanks; 0 for a blank text."""
-    trimmed = F.trim(F.regexp_replace(text, r"\s+", " "))
-    return F.when(trimmed == "", 0).otherwise(F.char_length(trimmed) - F.char_length(F.replace(trimmed, F.lit(" "), F.lit(""))) + 1).cast("long")
-
-
 def binned(length: Column) -> Column:
     """The length rounded up to a step of the histogram, under 1.1 % above it."""
     step = F.ceil(F.pow(F.lit(2.0), F.ceil(F.log2(length.cast("double")) * STEPS) / STEPS))
@@ -87,8 +82,8 @@ def pack(lengths: DataFrame, buckets: int = 16, batch_tokens: int = 65_536) -> D
 
 
 def document_lengths(docs: DataFrame) -> DataFrame:
-    """`doc_id` and its length in words, stored so that the texts are read once."""
-    return stage(docs.select("doc_id", word_count(whole_text()).alias("n_tokens")), "lengths")
+    """`doc_id` and its length in tokens, stored so that the texts are read once."""
+    return stage(token_counts.token_counts(docs, token_counts.default_tokenizer()).select("doc_id", "n_tokens"), "lengths")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,11 +90,16 @@ def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return texts.mapInArrow(lengths, "doc_id long, n_bytes long, n_tokens long")
 
 
+def default_tokenizer() -> str:
+    """The path of `byte_bpe_50k.json` in the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None, limit: int = 512) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of `limit` tokens.
 
     Without `tokenizer_path`, `byte_bpe_50k.json` in the folder TOKENIZER_DIR is used.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = tokenizer_path or default_tokenizer()
     counts = token_counts(read(spark, tables_dir, "documents"), path)
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -93,6 +93,14 @@ def test_batches_hold_every_document_within_the_budget(docs, empty):
     assert packing.pack(packing.document_lengths(empty)).count() == 0
 
 
+def test_lengths_are_tokens_also_without_blanks(spark):
+    texts = {1: "unblankedtext" * 200, 2: "one two three"}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    with open(token_counts.default_tokenizer(), encoding="utf-8") as file:
+        expected = token_counts.count_tokens(list(texts.values()), file.read())
+    assert [r["n_tokens"] for r in packing.document_lengths(rows).orderBy("doc_id").collect()] == expected and expected[0] > 200
+
+
 def test_near_duplicate_groups_equal_brute_force(spark, docs, empty):
     rng, texts = random.Random(5), []
     for group in range(12):
