@@ -1,8 +1,8 @@
 """Removal of lines that many documents share, keeping one document's copy.
 
-Lines travel as 128-bit hashes, range-partitioned by hash, document and
-position, so that even a line found in a third of all documents is spread over
-many tasks. The result of the decision is a run-length compressed keep bitmap
+Lines travel as 128-bit hashes. They are first counted once for each document,
+then over all documents, so that even a line found in a third of all documents
+is spread over many tasks. The result of the decision is a run-length compressed keep bitmap
 for each document that loses lines; the texts are read again only to apply it.
 """
 
@@ -46,9 +46,8 @@ def keep_maps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFr
     smaller than any other.
     """
     lines = stage(line_occurrences(docs, min_chars), "line-hashes")
-    ranged = lines.repartitionByRange("h1", "h2", "doc_id", "position")
-    # The first occurrence in each document, then over all documents; both combine before they shuffle.
-    per_document = ranged.groupBy("h1", "h2", "doc_id").agg(F.min("position").alias("first"))
+    # Once for each document, then over all documents; both combine before they shuffle.
+    per_document = lines.select("h1", "h2", "doc_id").distinct()
     shared = per_document.groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper")).where(F.col("n_docs") >= min_docs)
     shared = stage(shared.select("h1", "h2", "keeper"), "shared-lines")  # apart from the join, which can then split a hot line
     lost = lines.join(shared, ["h1", "h2"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
