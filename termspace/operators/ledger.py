@@ -26,19 +26,23 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the finished ledger versions under `root`, ascending."""
+def batch_folders(spark: SparkSession, root: str) -> dict[int, bool]:
+    """The batch ids of the folders `batch=<B>` under `root`, and whether the write of each finished."""
     hpath, fs = _fs(spark, root)
     if not fs.exists(hpath):
-        return []
-    found = []
+        return {}
+    found = {}
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("batch="):
             done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                found.append(int(name[len("batch="):]))
-    return sorted(found)
+            found[int(name[len("batch="):])] = fs.exists(done)
+    return found
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids of the finished ledger versions under `root`, ascending."""
+    return sorted(batch for batch, finished in batch_folders(spark, root).items() if finished)
 
 
 def empty_ledger(spark: SparkSession) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from termspace.functions import text as tx
 from termspace.operators import corpus as ops
+from termspace.operators import ledger as lg
 from termspace.plans.corpus_sql import corpus_ctes
 from termspace.plans.index_build import corpus_index
 from termspace.session import new_run_dir
@@ -179,8 +180,9 @@ def per_document_bags(spark: SparkSession, tables_dir: str, list_name: str = "de
     Documents whose bag is empty still get a row. The terms of one document
     are ordered by position inside its own group, which is bounded by the
     document's length. The bags are written to one folder per document name,
-    `<out>/document=<name>`, and returned as read back. `out_dir` must not exist
-    yet: nothing that is already stored is replaced.
+    `<out>/batch=<B>/document=<name>`, and returned as read back. Writing again
+    adds a higher batch, which replaces all earlier ones once it is finished:
+    the last folder `batch=<B>` with a `_SUCCESS` marker holds the current bags.
     """
     docs = ops.with_clean_terms(_documents(spark, tables_dir)).where(F.size("terms") > 0)
     bag = ops.remove_stop_words(ops.drop_short_tokens(ops.explode_terms(docs)), _stop_list(spark, tables_dir, list_name))
@@ -194,9 +196,11 @@ def per_document_bags(spark: SparkSession, tables_dir: str, list_name: str = "de
         )
         .withColumn("n_terms", F.size("terms").cast("long"))
     )
-    out = out_dir or new_run_dir(spark, "bags")
+    root = out_dir or new_run_dir(spark, "bags")
+    out = f"{root}/batch={1 + max(lg.batch_folders(spark, root), default=0)}"
     named = bags.withColumn("document", F.col("name"))
-    named.repartition("document").write.partitionBy("document").parquet(out)
+    # By path too: a name that very many documents share is written by several tasks.
+    named.repartition("document", "path").write.partitionBy("document").parquet(out)
     return spark.read.schema(bags.schema).parquet(out).select(*bags.columns)
 
 

@@ -1,6 +1,6 @@
 """Building and opening the stored search index.
 
-An index is a folder of four Parquet tables:
+An index is a folder of these Parquet tables, each with a folder per batch of documents:
 
 * ``manifest``   one row per listed path: name, source, first_listed_at,
   length, n_listings, n_tokens, n_long_tokens, accepted and snippet;
@@ -9,8 +9,12 @@ An index is a folder of four Parquet tables:
 * ``term_stats`` one row per vocabulary term: term, df, idf;
 * ``stopwords``  the stop list the build used.
 
-An index that is updated in place keeps manifest and postings in one folder
-per batch, and a fifth table, ``removed``, of the paths each batch took out.
+* ``removed``    the paths that a batch took out of earlier ones;
+* ``snapshots``  which batches count, written last.
+
+A full build and an update both write a batch of their own and then a snapshot.
+Readers follow the last finished snapshot, so a running or broken update changes
+nothing for them, and nothing that a snapshot names is ever written again.
 
 Weights, ordinals and matrices are derived on demand, because every new
 document changes N and with it every weight.
@@ -29,6 +33,7 @@ from pyspark.sql import types as T
 from termspace.functions import text as tx
 from termspace.operators import corpus as ops
 from termspace.operators import index as idx
+from termspace.operators import ledger as lg
 from termspace.operators import matrix as mx
 from termspace.session import new_run_dir, path_exists
 from termspace.sources import tables as src
@@ -60,43 +65,43 @@ TERM_STATS = T.StructType([
 
 STOPWORDS = T.StructType([T.StructField("term", T.StringType())])
 
-REMOVED = T.StructType([T.StructField("path", T.StringType()), T.StructField("batch", T.LongType())])
-
-TABLES = {"manifest": MANIFEST, "postings": POSTINGS, "term_stats": TERM_STATS, "stopwords": STOPWORDS}
+REMOVED = T.StructType([T.StructField("path", T.StringType())])
 
+SNAPSHOT = T.StructType([T.StructField(n, T.LongType()) for n in ("part", "n_docs", "ledger_batch")])
 
-def live_rows(spark: SparkSession, root: str, name: str, before: int | None = None) -> DataFrame:
-    """Rows of the manifest or postings, less those of documents that a later batch took out.
-
-    With `before`, the table as it stood before that batch.
-    """
-    schema = TABLES[name]
-    batched = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    rows = spark.read.schema(batched).parquet(f"{root}/{name}")
-    if before is not None:
-        rows = rows.where(F.col("batch") < before)
-    if path_exists(spark, f"{root}/removed"):
-        removed = spark.read.schema(REMOVED).parquet(f"{root}/removed")
-        if before is not None:
-            removed = removed.where(F.col("batch") < before)
-        last = removed.groupBy(F.col("path").alias("gone")).agg(F.max("batch").alias("gone_in"))
-        rows = rows.join(last, (F.col("path") == F.col("gone")) & (F.col("batch") < F.col("gone_in")), "left_anti")
-    return rows.select(*schema.fieldNames())
+TABLES = {"manifest": MANIFEST, "postings": POSTINGS, "term_stats": TERM_STATS, "stopwords": STOPWORDS}
 
 
 @dataclass(frozen=True)
 class Index:
-    """A stored index: its folder and the number of accepted documents N."""
+    """One snapshot of a stored index: its folder, number, accepted documents N and the batches that count."""
 
     spark: SparkSession
     root: str
     n_docs: int
+    version: int
+    parts: tuple[int, ...]
 
     def table(self, name: str) -> DataFrame:
         if name in ("manifest", "postings"):
-            return live_rows(self.spark, self.root, name)
+            return self._live_rows(name)
+        # The stop list is that of the build; every snapshot has its own statistics.
+        part = self.parts[0] if name == "stopwords" else self.version
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self.root}/{name}/batch={part}")
+
+    def _batches(self, name: str, schema: T.StructType) -> DataFrame:
+        batched = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        return self.spark.read.schema(batched).parquet(f"{self.root}/{name}").where(F.col("batch").isin(*self.parts))
+
+    def _live_rows(self, name: str) -> DataFrame:
+        """Rows of all batches that count, less those of documents that a later one took out."""
         schema = TABLES[name]
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}").select(*schema.fieldNames())
+        rows = self._batches(name, schema)
+        if path_exists(self.spark, f"{self.root}/removed"):
+            removed = self._batches("removed", REMOVED)
+            last = removed.groupBy(F.col("path").alias("gone")).agg(F.max("batch").alias("gone_in"))
+            rows = rows.join(last, (F.col("path") == F.col("gone")) & (F.col("batch") < F.col("gone_in")), "left_anti")
+        return rows.select(*schema.fieldNames())
 
     @property
     def manifest(self) -> DataFrame:
@@ -121,16 +126,16 @@ class Index:
     @property
     def term_ordinals(self) -> DataFrame:
         """term_id 0..V-1 in term order, and term; stored by a full build, else numbered here."""
-        if not path_exists(self.spark, f"{self.root}/term_ordinals"):
+        if not path_exists(self.spark, f"{self.root}/term_ordinals/batch={self.version}"):
             return mx.term_ordinals(self.term_stats).select("term_id", "term")
-        return self.spark.read.parquet(f"{self.root}/term_ordinals").select("term_id", "term")
+        return self.spark.read.parquet(f"{self.root}/term_ordinals/batch={self.version}").select("term_id", "term")
 
     @property
     def doc_ordinals(self) -> DataFrame:
         """doc_index 0..N-1 in path order, path and name; stored by a full build, else numbered here."""
-        if not path_exists(self.spark, f"{self.root}/doc_ordinals"):
+        if not path_exists(self.spark, f"{self.root}/doc_ordinals/batch={self.version}"):
             return mx.document_ordinals(self.accepted).select("doc_index", "path", "name")
-        return self.spark.read.parquet(f"{self.root}/doc_ordinals").select("doc_index", "path", "name")
+        return self.spark.read.parquet(f"{self.root}/doc_ordinals/batch={self.version}").select("doc_index", "path", "name")
 
     def weights(self) -> DataFrame:
         """path, term, tf and weight = tf x idf for every posting."""
@@ -167,65 +172,99 @@ def write_postings(postings: DataFrame, path: str) -> None:
     # Each file covers a narrow range of terms, so a search that filters on its
     # terms opens few files. The path splits the range of a very common term.
     ranged = postings.repartitionByRange("term", "path").sortWithinPartitions("term", "path")
-    ranged.write.mode("overwrite").parquet(path)
+    ranged.write.parquet(path)
 
 
 def write_manifest(manifest: DataFrame, path: str) -> None:
     # Each file covers a narrow range of paths, for lookups of a few documents.
-    manifest.repartitionByRange("path").sortWithinPartitions("path").write.mode("overwrite").parquet(path)
+    manifest.repartitionByRange("path").sortWithinPartitions("path").write.parquet(path)
 
 
-def write_batch(spark: SparkSession, versions: DataFrame, stop: DataFrame, root: str, batch: int) -> None:
-    """Write the manifest rows and postings of one batch of new document versions.
+def new_part(spark: SparkSession, root: str) -> int:
+    """A batch number that no earlier build or update used, unfinished ones included."""
+    tables = ("stopwords", "removed", "manifest", "postings")
+    return 1 + max((n for name in tables for n in lg.batch_folders(spark, f"{root}/{name}")), default=0)
 
-    Both go to `batch=<batch>` folders, replacing whatever an earlier attempt
-    of the same batch left there, so a retried batch never counts twice.
-    """
+
+def write_batch(spark: SparkSession, versions: DataFrame, stop: DataFrame, root: str, part: int) -> None:
+    """Write the manifest rows and postings of one batch of document versions."""
     tokenized = tokenized_documents(versions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_manifest(manifest_rows(tokenized), f"{root}/manifest/batch={batch}")
-        write_postings(idx.term_frequencies(bag_tokens(tokenized, stop)), f"{root}/postings/batch={batch}")
+        write_manifest(manifest_rows(tokenized), f"{root}/manifest/batch={part}")
+        write_postings(idx.term_frequencies(bag_tokens(tokenized, stop)), f"{root}/postings/batch={part}")
     finally:
         tokenized.unpersist()
 
 
-def write_removed(paths: DataFrame, root: str, batch: int) -> None:
-    """Take documents of earlier batches out of the index, as part of `batch`."""
-    paths.select("path").write.mode("overwrite").parquet(f"{root}/removed/batch={batch}")
+def write_changes(base: Index, versions: DataFrame, leaving: DataFrame) -> int:
+    """Write a batch that takes the paths of `leaving` out of `base` and adds `versions`; return its number.
 
+    Readers do not see the batch until `commit_changes` has named it.
+    """
+    part = new_part(base.spark, base.root)
+    base.manifest.select("path").join(leaving.select("path").distinct(), "path", "left_semi").write.parquet(f"{base.root}/removed/batch={part}")
+    write_batch(base.spark, versions, base.stopwords, base.root, part)
+    return part
 
-def refresh_statistics(spark: SparkSession, root: str) -> Index:
-    """Recompute N, df and idf over the whole index, after its postings are written."""
-    index = open_index(spark, root)
-    idx.term_statistics(index.postings, index.n_docs).write.mode("overwrite").parquet(f"{root}/term_stats")
-    return index
 
+def commit_changes(base: Index, part: int, ledger_batch: int) -> Index:
+    """Store the statistics after a batch, then the snapshot that makes it count.
 
-def build_index(spark: SparkSession, doc_files: DataFrame, stop_list: DataFrame, root: str) -> Index:
+    Document frequencies are added up: those of `base`, plus those of the new
+    batch, less those of the documents it took out. Old postings are read only
+    if there are any such documents.
+    """
+    spark, root = base.spark, base.root
+    after = Index(spark, root, 0, part, (*base.parts, part))
+    removed = spark.read.schema(REMOVED).parquet(f"{root}/removed/batch={part}")
+    added = spark.read.schema(POSTINGS).parquet(f"{root}/postings/batch={part}")
+    changes = base.term_stats.select("term", "df").union(idx.document_frequencies(added))
+    if not removed.isEmpty():
+        taken = idx.document_frequencies(base.postings.join(removed, "path", "left_semi"))
+        changes = changes.union(taken.select("term", -F.col("df")))
+    frequencies = changes.groupBy("term").agg(F.sum("df").alias("df")).where("df > 0")
+    return _commit(after, frequencies, ledger_batch)
+
+
+def _commit(index: Index, frequencies: DataFrame, ledger_batch: int) -> Index:
+    n_docs = index.accepted.count()
+    frequencies.select("term", "df", tx.idf(F.lit(n_docs), F.col("df")).alias("idf")).write.parquet(f"{index.root}/term_stats/batch={index.version}")
+    rows = [(part, n_docs, ledger_batch) for part in index.parts]
+    index.spark.createDataFrame(rows, SNAPSHOT).coalesce(1).write.parquet(f"{index.root}/snapshots/batch={index.version}")
+    return open_index(index.spark, index.root)
+
+
+def build_index(spark: SparkSession, doc_files: DataFrame, stop_list: DataFrame, root: str,
+                ledger_batch: int = 0, with_ordinals: bool = True) -> Index:
     """Build the index of the listed files into `root` and open it.
 
-    Order of writes: stop list, manifest, postings, then term statistics,
-    each replacing earlier output in its folder. The decoded, tokenized
-    documents are persisted for the two writes that read them, so the
-    version-picking shuffle and the tokenizer run once.
+    In a folder that holds an index already, the new one takes its place once
+    it is complete. `ledger_batch` is the ledger's batch that the index
+    stands for; updates of later batches continue from it.
     """
-    stop_list.write.mode("overwrite").parquet(f"{root}/stopwords")
-    stop = spark.read.schema(STOPWORDS).parquet(f"{root}/stopwords")
-    tokenized = tokenized_documents(ops.corpus_versions(doc_files)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_manifest(manifest_rows(tokenized), f"{root}/manifest")
-        write_postings(idx.term_frequencies(bag_tokens(tokenized, stop)), f"{root}/postings")
-    finally:
-        tokenized.unpersist()
-    index = refresh_statistics(spark, root)
-    mx.term_ordinals(index.term_stats).write.mode("overwrite").parquet(f"{root}/term_ordinals")
-    mx.document_ordinals(index.accepted).write.mode("overwrite").parquet(f"{root}/doc_ordinals")
+    part = new_part(spark, root)
+    stop_list.write.parquet(f"{root}/stopwords/batch={part}")
+    built = Index(spark, root, 0, part, (part,))
+    write_batch(spark, ops.corpus_versions(doc_files), built.stopwords, root, part)
+    frequencies = idx.document_frequencies(built.postings)
+    index = _commit(built, frequencies, ledger_batch)
+    if with_ordinals:
+        mx.term_ordinals(index.term_stats).write.parquet(f"{root}/term_ordinals/batch={part}")
+        mx.document_ordinals(index.accepted).write.parquet(f"{root}/doc_ordinals/batch={part}")
     return index
 
 
-def open_index(spark: SparkSession, root: str) -> Index:
-    """Open an index folder written by `build_index` or an update."""
-    return Index(spark, root, live_rows(spark, root, "manifest").where(F.col("accepted")).count())
+def open_index(spark: SparkSession, root: str, before: int | None = None) -> Index:
+    """The last finished snapshot of an index folder that `build_index` or an update wrote.
+
+    With `before`, the last one that stands for a ledger batch below it: an
+    update that runs again continues from there, not from its own first attempt.
+    """
+    for version in reversed(lg.committed_versions(spark, f"{root}/snapshots")):
+        rows = spark.read.schema(SNAPSHOT).parquet(f"{root}/snapshots/batch={version}").collect()  # one row a batch
+        if before is None or rows[0]["ledger_batch"] < before:
+            return Index(spark, root, rows[0]["n_docs"], version, tuple(sorted(r["part"] for r in rows)))
+    raise FileNotFoundError(f"no finished index in {root}")
 
 
 _BUILT: dict[tuple, Index] = {}

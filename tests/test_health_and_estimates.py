@@ -43,14 +43,14 @@ def test_health_checks_catch_a_wrong_df(spark, small, scratch):
     good = build_index(spark, src.read_doc_files(spark, small), stop, f"{scratch}/good")
     broken_root = f"{scratch}/broken"
     for name in ("manifest", "postings", "stopwords"):
-        good.table(name).write.parquet(f"{broken_root}/{name}")
-    good.term_ordinals.write.parquet(f"{broken_root}/term_ordinals")
-    good.doc_ordinals.write.parquet(f"{broken_root}/doc_ordinals")
+        good.table(name).write.parquet(f"{broken_root}/{name}/batch=1")
+    good.term_ordinals.write.parquet(f"{broken_root}/term_ordinals/batch=1")
+    good.doc_ordinals.write.parquet(f"{broken_root}/doc_ordinals/batch=1")
     first = good.term_stats.agg(F.min("term")).first()[0]
     good.term_stats.withColumn("df", F.when(F.col("term") == first, F.col("df") + 1).otherwise(F.col("df"))).write.parquet(
-        f"{broken_root}/term_stats"
+        f"{broken_root}/term_stats/batch=1"
     )
-    broken = Index(spark, broken_root, good.n_docs)
+    broken = Index(spark, broken_root, good.n_docs, 1, (1,))
     docs = ops.with_clean_terms(ops.decode_documents(ops.corpus_versions(src.read_doc_files(spark, small))))
     bag = ops.remove_stop_words(ops.drop_short_tokens(ops.explode_terms(docs)), stop)
     result = {r.check: r for r in index_jobs.health_checks(broken, bag).collect()}

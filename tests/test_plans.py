@@ -10,6 +10,7 @@ import pytest
 from termspace.operators import search as sx
 from termspace.plans import corpus_jobs, search_jobs, similarity_jobs
 from termspace.plans.index_build import corpus_index
+from termspace.sources import tables as src
 
 
 def _plan(df) -> str:
@@ -49,5 +50,14 @@ def test_batch_search_cuts_matches_before_the_shuffle(spark, small):
 
 def test_bags_are_written_one_folder_per_document_name(spark, small, scratch):
     bags = corpus_jobs.per_document_bags(spark, small, out_dir=f"{scratch}/bags")
-    folders = spark.read.parquet(f"{scratch}/bags").select("document").distinct().count()
+    folders = spark.read.parquet(f"{scratch}/bags/batch=1").select("document").distinct().count()
     assert folders == bags.select("name").distinct().count() > 1
+
+
+def test_bags_written_again_replace_earlier_ones(spark, small, scratch):
+    before = corpus_jobs.per_document_bags(spark, small, out_dir=f"{scratch}/bags").count()
+    fewer = src.read_doc_files(spark, small).where("source = 'newswire'")
+    fewer.write.parquet(f"{scratch}/tables/doc_files.parquet")
+    src.read_stop_terms(spark, small).write.parquet(f"{scratch}/tables/stop_terms.parquet")
+    again = corpus_jobs.per_document_bags(spark, f"{scratch}/tables", out_dir=f"{scratch}/bags")
+    assert {r["path"] for r in again.collect()} <= {r["path"] for r in fewer.collect()} and again.count() < before
