@@ -126,10 +126,12 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     four fifths of the windows of a short item. Copied word for word, these must
     follow each other, and upper and lower case are the same. Passages of one
     item that overlap are one. Null and empty texts, and items of fewer than five words, match
-    nothing.
+    nothing. Repeated rows count once; different texts with one doc_id are searched apart.
     """
     items = broadcast_if_small(stage(item_windows(benchmark), "benchmark-windows"))
-    hits = text_windows(docs, "doc_id").join(items, "window")
+    texts = docs.select(F.struct(F.col("doc_id").alias("id"), F.xxhash64(whole_text()).alias("text_hash")).alias("doc_id"), "text")
+    hits = text_windows(texts, "doc_id").join(items, "window")
+    hits = hits.dropDuplicates(["doc_id", "kind", "position", "item_id", "item_kind", "item_position"])  # copies of a text match alike
     single = (F.col("item_kind") == TEMPLATE) & (F.col("end") - F.col("start") == WORDS)
     hits = hits.where((F.col("kind") == F.col("item_kind")) | single).withColumn("kind", F.col("item_kind"))
     hits = hits.withColumn("offset", F.when(F.col("kind") == RUNS, F.col("position")).otherwise(F.col("start")) - F.col("item_position"))
@@ -157,7 +159,8 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     apart = F.col("start") >= F.coalesce(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     numbered = found.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy("doc_id", "item_id", "passage").agg(
-        F.min("start").alias("first_word"), (F.max("end") - F.min("start")).alias("n_words"), F.bool_or("changed").alias("reparameterised")).drop("passage")
+        F.min("start").alias("first_word"), (F.max("end") - F.min("start")).alias("n_words"), F.bool_or("changed").alias("reparameterised")).select(
+            F.col("doc_id.id").alias("doc_id"), "item_id", "first_word", "n_words", "reparameterised")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

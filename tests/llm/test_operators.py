@@ -170,6 +170,15 @@ def test_reparameterised_questions_are_found(spark, docs, empty):
     assert decontamination.without_leaks(docs, benchmark).count() == len(odd_texts()) and decontamination.leaked_passages(empty, benchmark).count() == 0
 
 
+def test_repeated_rows_leak_no_more_than_one(spark):
+    question = "a train leaves the old station with many people and after the first stop it holds some people more"
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    part = "we say that " + " ".join(question.split()[:11])  # seven windows, fewer than a passage needs
+    rows = spark.createDataFrame([(1, part), (1, part), (2, question), (2, question), (2, part)], "doc_id long, text string")
+    assert [(r["doc_id"], r["n_words"]) for r in decontamination.leaked_passages(rows, benchmark).collect()] == [(2, 19)]
+    assert sorted(r["doc_id"] for r in decontamination.without_leaks(rows, benchmark).collect()) == [1, 1, 2]
+
+
 def test_benchmark_passages_are_found_in_any_case(spark):
     question = "the river Anna Maria Lopez crossed in spring runs north of Old Castle Hill and is 40 miles long"
     benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
