@@ -8,7 +8,8 @@ Similarity Search", 2012). What is left is verified on the n-grams themselves.
 
 Groups of copies of any size stay linear: identical texts are one node, members
 of a bucket are first compared with its most central text, and only texts of buckets
-that still hold different groups are compared with each other, in blocks.
+that still hold different groups are compared with each other, in blocks. Links
+inside a group are counted in the same way, without listing any pair.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ BANDS, ROWS = 40, 6  # a pair at 0.8 shares no band with a probability of 5e-6
 TOLERANCE = 1e-6
 STEP = 24  # MinHash values compared at a time
 BLOCK_TEXTS = 512  # texts of a block
+GRAMS_AT_ONCE = 4_096  # columns of the matrices that count common n-grams
 
 _rng = np.random.default_rng(11)
 _FACTORS = (_rng.integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -196,12 +198,68 @@ def _bridges(open_rows: DataFrame, sketches: DataFrame, grams: DataFrame, thresh
     return rows.groupBy("family", "low", "high").applyInArrow(linked, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def common_grams(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many n-grams each set of `left` has in common with each set of `right`, both positions in `sets`."""
+    values, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    several = times[column] > 1  # an n-gram of one text is common to none
+    column, row = (np.cumsum(times > 1) - 1)[column[several]], row[several]
+    by_column = np.argsort(column, kind="stable")
+    column, row = column[by_column], row[by_column]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for low in range(0, len(values), GRAMS_AT_ONCE):
+        first, last = np.searchsorted(column, [low, low + GRAMS_AT_ONCE])
+        if first == last:
+            break
+        holds = np.zeros((len(sets), GRAMS_AT_ONCE), np.float32)
+        holds[row[first:last], column[first:last] - low] = 1
+        common += holds[left] @ holds[right].T
+    return common
+
+
+def _link_counts(groups: DataFrame, sketches: DataFrame, grams: DataFrame, threshold: float) -> DataFrame:
+    """`node` and `links`, the documents whose text is similar to that of the node, but not the same.
+
+    `groups` has `node`, its `component` and the `copies` of its text. Groups are
+    cut into blocks, and each task compares two blocks in memory.
+    """
+    needed = least_matches(threshold)
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
+    blocks = groups.join(stage(sizes, "group-sizes"), "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "node", "component", "copies", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    rows = dealt.join(sketches.select("node", "signature"), "node").join(grams, "node")
+
+    def counted(group: pa.Table) -> pa.Table:
+        block, copies = (group.column(k).to_numpy() for k in ("block", "copies"))
+        signatures = np.frombuffer(b"".join(group.column("signature").to_pylist()), dtype=np.uint8).reshape(len(block), -1)
+        sets = [x.values.to_numpy() for x in group.column("grams")]
+        sizes = np.array([len(s) for s in sets])
+        within = group.column("low")[0] == group.column("high")[0]
+        left = np.arange(len(block)) if within else np.flatnonzero(block == block.min())
+        right = left if within else np.flatnonzero(block != block.min())
+        links = np.zeros(len(block), np.int64)
+        if len(right):
+            common = common_grams(sets, left, right)
+            for i, own in zip(left, common, strict=True):
+                alive = plausible(np.broadcast_to(signatures[i], (len(right), signatures.shape[1])), signatures[right], needed)
+                near = alive[own[alive] >= threshold * (sizes[i] + sizes[right[alive]] - own[alive]) - 1e-9]
+                near = right[near][right[near] != i]
+                links[i] += copies[near].sum()
+                if not within:
+                    links[near] += copies[i]
+        return pa.table({"node": group.column("node"), "links": pa.array(links)})
+
+    found = rows.groupBy("component", "low", "high").applyInArrow(counted, "node long, links long")
+    return found.groupBy("node").agg(F.sum("links").alias("links"))
+
+
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, count_links: bool = True) -> DataFrame:
     """The near-duplicate group of each row of `docs` (`doc_id`, `text`).
 
     Returns `doc_id`, `class_id` (the smallest doc_id of its group; groups join
-    all texts linked over any chain), `n_links` (its exact copies and the
-    verified links of its text), `text_hash` and `text_group` (the same for all
+    all texts linked over any chain), `n_links` (the other documents with the
+    same or a similar text; 0 for all without `count_links`), `text_hash` and `text_group` (the same for all
     rows of a group, also where a doc_id stands for several texts).
     Texts without words, null ones included, are linked to none. Texts of
     fewer than five words are similar only if their words are the same. A null
@@ -236,13 +294,17 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not bridges.isEmpty():
         grouped = components(links)
 
-    degree = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("links"))
     per_node = members.where(~F.col("blank")).groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
-    per_node = stage(per_node.join(grouped, "node", "left").join(degree, "node", "left"), "text-groups")
+    per_node = stage(per_node.join(grouped, "node", "left"), "text-groups")
     group = F.coalesce("component", "node")
     classes = per_node.groupBy(group.alias("group")).agg(F.min("first_id").alias("class_id"))
     named = per_node.withColumn("group", group).join(classes, "group").select(
-        "node", "class_id", F.col("group").alias("text_group"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+        "node", "class_id", F.col("group").alias("text_group"), (F.col("copies") - 1).alias("n_links"))
+    if count_links:
+        degree = stage(_link_counts(per_node.where("component IS NOT NULL").select("node", "component", "copies"), sketches, grams, threshold), "link-counts")
+        named = named.join(degree, "node", "left").withColumn("n_links", F.col("n_links") + F.coalesce("links", F.lit(0))).drop("links")
+    else:
+        named = named.withColumn("n_links", F.lit(0))
     joined = members.join(named, "node", "left")
     return joined.select(
         "doc_id", F.when(F.col("blank"), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
@@ -251,7 +313,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """`docs` with one row of each near-duplicate group, that of the smallest doc_id; all columns stay."""
-    groups = near_duplicates(docs, threshold).groupBy("text_group").agg(F.min(F.struct("doc_id", "text_hash")).alias("keeper"))
+    groups = near_duplicates(docs, threshold, count_links=False).groupBy("text_group").agg(F.min(F.struct("doc_id", "text_hash")).alias("keeper"))
     keepers = stage(groups.select(F.col("keeper.doc_id").alias("_keeper_id"), F.col("keeper.text_hash").alias("_keeper_hash")), "keepers")
     same = docs["doc_id"].eqNullSafe(keepers["_keeper_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == keepers["_keeper_hash"])
     return docs.join(keepers, same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -101,7 +101,10 @@ def test_lengths_are_tokens_also_without_blanks(spark):
     assert [r["n_tokens"] for r in packing.document_lengths(rows).orderBy("doc_id").collect()] == expected and expected[0] > 200
 
 
-def test_near_duplicate_groups_equal_brute_force(spark, docs, empty):
+@pytest.mark.parametrize("block, grams", [(similarity_join.BLOCK_TEXTS, similarity_join.GRAMS_AT_ONCE), (3, 50)])
+def test_near_duplicate_groups_equal_brute_force(spark, docs, empty, monkeypatch, block, grams):
+    monkeypatch.setattr(similarity_join, "BLOCK_TEXTS", block)
+    monkeypatch.setattr(similarity_join, "GRAMS_AT_ONCE", grams)
     rng, texts = random.Random(5), []
     for group in range(12):
         base = prose(100 + group, 150).split()
@@ -110,14 +113,17 @@ def test_near_duplicate_groups_equal_brute_force(spark, docs, empty):
             for _ in range(rng.randint(0, 5)):
                 own[rng.randrange(len(own))] = f"w{rng.random()}"
             texts.append(" ".join(own))
+    texts += [texts[3], texts[3], texts[20]]
     sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
-    group = list(range(len(texts)))
+    group, links = list(range(len(texts))), Counter()
     for i, j in itertools.combinations(range(len(texts)), 2):
-        if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) and group[i] != group[j]:
+        if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+            links.update([i, j])
             low, high = sorted((group[i], group[j]))
             group = [low if g == high else g for g in group]
     made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert {r["doc_id"]: r["class_id"] for r in similarity_join.near_duplicates(made).collect()} == dict(enumerate(group))
+    found = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in similarity_join.near_duplicates(made).collect()}
+    assert found == {i: (own, links[i]) for i, own in enumerate(group)}
     classes = Counter((r["doc_id"], r["class_id"]) for r in similarity_join.near_duplicates(docs).collect())
     assert classes[(1, 1)] == classes[(2, 1)] == classes[(3, 1)] == 1 and classes[(7, 7)] == 1 and classes[(9, 9)] == 2
     assert similarity_join.near_duplicates(empty).count() == 0
