@@ -11,26 +11,30 @@ lengths that neighbours have in common (after Bauer, Cox and Rosone,
 collections", 2013, and Durbin's positional variant, 2014).
 
 A key with more differing stretches than one task should hold, as a passage quoted
-in very many contexts has, is settled by counting the digests of its single windows,
-which spread over all tasks.
+in very many contexts has, is split: its stretches are cut into shorter runs of windows,
+keyed by the longer string that all windows of a run share. Runs inside the passage are
+then equal as a whole, and only those across its ends are cut again.
 """
 
 from __future__ import annotations
 
 import hashlib
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termspace.llm.tables import read, stage, whole_text
 
 ANCHOR = 40  # bytes of the short strings
 PART = 1 << 22  # a longer text is searched in overlapping parts; positions fit 24 bits
-TEXTS_AT_ONCE = 20_000
+TEXTS_AT_ONCE = 6_000  # stretches that a task holds in memory, plus those of the last key
+ROWS_AT_ONCE = 1_000
 KEY_TEXTS = 2_000  # differing stretches of one key that are compared in one task
+SPLIT = 8  # runs that a stretch of a crowded key is cut into
 NO_SYMBOL = 256
 _BASE = 0x9E3779B97F4A7C15
 
@@ -122,12 +126,17 @@ def _stretch_rows(docs: DataFrame, length: int) -> DataFrame:
     return rows.mapInArrow(found, "doc_id long, text_hash long, key long, digest long, first long, windows long, anchor long")
 
 
+def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(at, ROWS_AT_ONCE) for at in range(0, len(batch), ROWS_AT_ONCE))
+
+
 def _compared(pieces: DataFrame, length: int) -> DataFrame:
     """Repeated windows among differing stretches, whole keys at a time."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        for batch in batches:
+        for batch in _small_batches(batches):
             held.append(batch)
             if sum(map(len, held)) >= TEXTS_AT_ONCE:
                 table = pa.Table.from_batches(held).combine_chunks()
@@ -151,26 +160,36 @@ def _compared(pieces: DataFrame, length: int) -> DataFrame:
     return dealt.mapInArrow(found, "doc_id long, text_hash long, low long, high long")
 
 
-def _counted(pieces: DataFrame, length: int) -> DataFrame:
-    """Repeated windows among differing stretches, found by the digests of single windows."""
+def _split(pieces: DataFrame, length: int, width: int) -> DataFrame:
+    """`pieces` cut into runs of at most `width` windows, keyed by the bytes that all windows of a run share.
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(4).to_pylist()
-            made = [np.frombuffer(b"".join(hashlib.blake2b(t[i : i + length], digest_size=8).digest() for i in range(len(t) - length + 1)), np.int64) for t in texts]
-            if made:
-                row = pa.array(np.repeat(np.arange(len(made)), [len(x) for x in made]))
-                at = np.concatenate([first + np.arange(len(x)) for first, x in zip(batch.column(3).to_pylist(), made, strict=True)])
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(k).take(row) for k in range(4)), pa.array(at), pa.array(np.concatenate(made))],
-                    ["doc_id", "text_hash", "key", "first", "at", "digest"])
-
-    rows = pieces.select("doc_id", "text_hash", "key", "first", "bytes")
-    windows = stage(rows.mapInArrow(digests, "doc_id long, text_hash long, key long, first long, at long, digest long"), "windows")
-    again = windows.groupBy("key", "digest").agg(F.count("*").alias("n")).where("n > 1").select("key", "digest")
-    own = ["doc_id", "text_hash", "first"]
-    runs = windows.join(again, ["key", "digest"]).withColumn("run", F.col("at") - F.row_number().over(Window.partitionBy(own).orderBy("at")))
-    return runs.groupBy(*own, "run").agg(F.min("at").alias("low"), (F.max("at") + length).alias("high")).select("doc_id", "text_hash", "low", "high")
+    Runs are counted from the anchor, so equal windows of a key meet again under the new one.
+    """
+    names = ["doc_id", "text_hash", "key", "digest", "first", "anchor", "bytes"]
+    digest = lambda data: int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _small_batches(batches):
+            rows = []
+            for doc_id, text_hash, key, first, anchor, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                last = len(text) - length
+                for run in range((anchor - last) // width, anchor // width + 1):
+                    end = anchor - run * width  # the run's last window, and the first byte that all its windows share
+                    low, high = max(0, end - width + 1), min(last, end)
+                    shared = text[end : end - width + 1 + length]
+                    run_bytes = text[low : high + length]
+                    rows.append((doc_id, text_hash, digest(struct.pack("<qq", key, run) + shared), digest(run_bytes), first + low, anchor - low, run_bytes))
+            types = [pa.int64()] * 6 + [pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names)
+
+    rows = pieces.select("doc_id", "text_hash", "key", "first", "anchor", "bytes")
+    return rows.mapInArrow(cut, "doc_id long, text_hash long, key long, digest long, first long, anchor long, bytes binary")
+
+
+def _kinds(alike: DataFrame, label: str) -> DataFrame:
+    """Of the distinct stretches of each key, those found more than once and those still to be compared."""
+    keys = alike.groupBy("key").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
+    return stage(alike.join(keys, "key").where("n > 1 or (kinds > 1 and least = 1)"), label)
 
 
 def without_repeats(docs: DataFrame, length: int = 400, key_texts: int = KEY_TEXTS) -> DataFrame:
@@ -184,8 +203,7 @@ def without_repeats(docs: DataFrame, length: int = 400, key_texts: int = KEY_TEX
     """
     stored = stage(_stretch_rows(docs, length), "stretches")
     alike = stored.groupBy("key", "digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_hash", "first", "windows", "anchor")).alias("one"))
-    keys = alike.groupBy("key").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
-    alike = stage(alike.join(keys, "key").where("n > 1 or (kinds > 1 and least = 1)"), "alike")
+    alike = _kinds(alike, "alike")
     whole = stored.join(alike.where("n > 1").select("key", "digest"), ["key", "digest"]).select(
         "doc_id", "text_hash", F.col("first").alias("low"), (F.col("first") + F.col("windows") + length - 1).alias("high"))
     wanted = alike.where("kinds > 1 and least = 1").select("key", "one.*", (F.col("kinds") > key_texts).alias("crowded")).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
@@ -198,10 +216,18 @@ def without_repeats(docs: DataFrame, length: int = 400, key_texts: int = KEY_TEX
     crowded = not alike.where(F.col("kinds") > key_texts).isEmpty()
     if crowded:
         pieces = stage(pieces, "pieces")  # read twice; the texts are shuffled for it once
-    partly = _compared(pieces.where("not crowded").drop("crowded"), length)
-    if crowded:
-        partly = partly.union(_counted(pieces.where("crowded"), length))
-    removed = stage(whole.union(partly).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+    found = whole.union(_compared(pieces.where("not crowded").drop("crowded"), length))
+    width = length - ANCHOR + 1
+    while crowded:
+        width = -(-width // SPLIT)
+        runs = stage(_split(pieces.where("crowded"), length, width), "runs")
+        alike = _kinds(runs.groupBy("key", "digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_hash", "first", "anchor", "bytes")).alias("one")), "alike-runs")
+        found = found.union(runs.join(alike.where("n > 1").select("key", "digest"), ["key", "digest"]).select(
+            "doc_id", "text_hash", F.col("first").alias("low"), (F.col("first") + F.length("bytes")).alias("high")))
+        pieces = alike.where("kinds > 1 and least = 1").select("key", "one.*", (F.col("kinds") > key_texts).alias("crowded"))
+        found = found.union(_compared(pieces.where("not crowded").drop("crowded"), length))
+        crowded = width > 1 and not pieces.where("crowded").isEmpty()
+    removed = stage(found.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.collect_set(F.struct("low", "high")).alias("ranges")), "repeated-ranges")
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
