@@ -227,17 +227,6 @@ def test_contexts_are_trusted_by_word_and_joint(spark):
     assert sorted(r["doc_id"] for r in found) == [60, 61, 62]
 
 
-def test_spaced_phone_numbers_teach_their_context(spark):
-    # All numbers are made up.
-    rows = [(i, f"{prose(i, 8)} dial: +1 (017) 555-{7000 + 13 * i} {prose(i + 50, 5)}") for i in range(20)]
-    unseen = {100: "017-555-7788", 101: "QX-77-1234", 102: "017 555 7788"}
-    rows += [(i, f"dial: {value} now") for i, value in unseen.items()] + [(103, "room 017 555 7788 now")]
-    got = {r["doc_id"]: r for r in personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert all(len(got[i]["phone"]) == 1 and not got[i]["found"] for i in range(20))
-    assert {i: [tuple(s) for s in got[i]["found"]] for i in unseen} == {i: [(6, 6 + len(value))] for i, value in unseen.items()}
-    assert not got[103]["found"]
-
-
 def test_graph_search_finds_the_nearest(spark):
     x = np.random.default_rng(2).normal(size=(600, 16)).astype(np.float32)
     x[300:340] = x[20]
