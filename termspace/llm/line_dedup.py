@@ -1,14 +1,16 @@
 """Removal of lines that many documents share, keeping one document's copy.
 
-Lines travel as 128-bit hashes. They are first counted once for each document,
-then over all documents, so that even a line found in a third of all documents
-is spread over many tasks. The result of the decision is a run-length compressed keep bitmap
-for each document that loses lines; the texts are read again only to apply it.
+Lines travel as 128-bit hashes, range-partitioned and sorted by document and
+position, so that one pass over each partition finds the first occurrence in
+every document. Documents are dealt into slices within a hash, which lets range
+partitions split a line found in a third of all documents. The decision is a
+run-length compressed keep bitmap for each document that loses lines; the texts
+are read again only to apply it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termspace.llm.tables import read, stage, whole_text
@@ -16,6 +18,7 @@ from termspace.llm.tables import read, stage, whole_text
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 TO_THE_END = 2**31 - 1
+SLICES = 1024  # parts into which the documents of one line can be split
 
 
 def line_key(line: Column) -> Column:
@@ -35,6 +38,15 @@ def line_occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
     return keys.select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(7), "key").alias("h2"), "doc_id", "text_hash", "position")
 
 
+def first_occurrences(lines: DataFrame) -> DataFrame:
+    """The first of each document's rows for each line, by position."""
+    sliced = lines.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).cast("int"))
+    # The window keeps the range partitions: it sorts and reads them, without another shuffle.
+    by_document = Window.partitionBy("h1", "h2", "slice").orderBy(F.desc_nulls_last("doc_id"), "position")
+    seen = (F.row_number().over(by_document) > 1) & F.lag("doc_id").over(by_document).eqNullSafe(F.col("doc_id"))
+    return sliced.repartitionByRange("h1", "h2", "slice").withColumn("seen", seen).where("not seen").select("h1", "h2", "doc_id", "position")
+
+
 def keep_maps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
     """Keep bitmaps of the documents that lose lines: `doc_id`, `text_hash`, `n_dropped`, `keep_runs`.
 
@@ -46,9 +58,8 @@ def keep_maps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFr
     smaller than any other.
     """
     lines = stage(line_occurrences(docs, min_chars), "line-hashes")
-    # Once for each document, then over all documents; both combine before they shuffle.
-    per_document = lines.select("h1", "h2", "doc_id").distinct()
-    shared = per_document.groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper")).where(F.col("n_docs") >= min_docs)
+    firsts = first_occurrences(lines.select("h1", "h2", "doc_id", "position"))
+    shared = firsts.groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper")).where(F.col("n_docs") >= min_docs)
     shared = stage(shared.select("h1", "h2", "keeper"), "shared-lines")  # apart from the join, which can then split a hot line
     lost = lines.join(shared, ["h1", "h2"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     dropped = lost.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("position")).alias("dropped"))
