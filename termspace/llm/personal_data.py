@@ -25,7 +25,8 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-IDENTIFIER = r"(?<![A-Za-z0-9_.@%+-])(?=[A-Za-z_.@%+-]*+[0-9])[A-Za-z0-9_.@%+-]{6,}+"
+# Groups of digits with single blanks between them, or one word with a digit.
+IDENTIFIER = r"(?<![A-Za-z0-9_.@%+-])(?:(?=[0-9\x20]{6})[0-9]{2,}+(?:\x20[0-9]{2,}+)++(?![A-Za-z0-9_.@%+-])|(?=[A-Za-z_.@%+-]*+[0-9])[A-Za-z0-9_.@%+-]{6,}+)"
 CONTEXT = r"(\p{L}+)([^\p{L}\p{N}]{1,4})$"
 # A word and its joint before anything that could be an identifier; signs that an identifier can begin with are not of the joint.
 ANNOUNCED = r"\p{L}++[^\p{L}\p{N}]{0,3}[^\p{L}\p{N}_.@%+-](?=[_.@%+-]*+[\p{L}\p{N}])"
@@ -61,25 +62,28 @@ def valid(kind: str) -> Callable[[Column], Column]:
 
 
 def entities(docs: DataFrame) -> DataFrame:
-    """Each row's fixed-pattern spans by kind, and its identifier-like words with their context."""
+    """Each row's fixed-pattern matches by kind, all of them as `seeds`, and its identifier-like words, with their context."""
+    in_context = lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), F.xxhash64(s["value"]).alias("value"),
+        F.lower(F.regexp_extract(s["before"], CONTEXT, 1)).alias("word"), F.regexp_extract(s["before"], CONTEXT, 2).alias("joint"))
     text = F.replace(whole_text(), F.lit(MARK), F.lit("\x02"))
     rows = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), text.alias("text"))
     found = {}
     for kind in KINDS:
         sign = {"email": F.contains("text", F.lit("@")), "phone": F.contains("text", F.lit("+"))}.get(kind, F.col("text").rlike("[0-9]"))
         spans = F.filter(matches(F.col("text"), PATTERNS[kind]), valid(kind))
-        found[kind] = F.when(sign, F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
-    words = F.transform(matches(F.col("text"), IDENTIFIER), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), F.xxhash64(s["value"]).alias("value"),
-        F.lower(F.regexp_extract(s["before"], CONTEXT, 1)).alias("word"), F.regexp_extract(s["before"], CONTEXT, 2).alias("joint")))
-    return rows.select("doc_id", "text_hash", *(c.alias(k) for k, c in found.items()), F.when(F.col("text").rlike("[0-9]"), words).alias("identifiers"))
+        found[kind] = F.when(sign, F.transform(spans, in_context))
+    words = F.transform(matches(F.col("text"), IDENTIFIER), in_context)
+    none = F.array().cast("array<struct<start:int,end:int,value:bigint,word:string,joint:string>>")
+    rows = rows.select("doc_id", "text_hash", *(F.coalesce(c, none).alias(k) for k, c in found.items()), F.when(F.col("text").rlike("[0-9]"), words).alias("identifiers"))
+    return rows.withColumn("seeds", F.flatten(F.array(*KINDS)))
 
 
 def reliable_patterns(docs: DataFrame, places: DataFrame) -> DataFrame:
     """`word` and `joint` of the contexts that announce identifiers reliably.
 
-    `places` has one row per identifier-like word: `value`, `word`, `joint` and
-    `seed` (whether a fixed pattern matched there).
+    `places` has one row per match of a fixed pattern (`seed`) and per
+    identifier-like word elsewhere: `value`, `word`, `joint` and `seed`.
     """
     graph = stage(places.where("word <> ''").groupBy("word", "joint", "value").agg(F.count("*").alias("n"), F.max(F.col("seed").cast("int")).alias("seed")), "pattern-graph")
     repeated = graph.groupBy("word", "joint").count().where(F.col("count") >= LEAST_KNOWN)
@@ -106,15 +110,16 @@ def personal_data(docs: DataFrame) -> DataFrame:
     and `found`, the spans of identifiers known only from their context.
     Spans are in characters, the end exclusive. Null and empty texts have none.
     """
-    rows = stage(entities(docs), "entities")
-    base = F.flatten(F.array(*(F.coalesce(k, F.array().cast("array<struct<start:int,end:int>>")) for k in KINDS)))
-    covered = rows.select("doc_id", "text_hash", base.alias("base"), F.explode("identifiers").alias("i")).select(
-        "doc_id", "text_hash", "i.*", F.exists("base", lambda s: (s["start"] < F.col("i.end")) & (s["end"] > F.col("i.start"))).alias("seed"))
-    places = stage(covered, "identifier-places")
+    rows = stage(entities(docs), "entities")  # stored, so that the seeds are put together once and not for each word
+    apart = F.filter("identifiers", lambda i: ~F.exists("seeds", lambda s: (s["start"] < i["end"]) & (s["end"] > i["start"])))
+    seeds = rows.select("doc_id", "text_hash", F.explode("seeds").alias("i"), F.lit(True).alias("seed"))
+    words = rows.select("doc_id", "text_hash", F.explode(apart).alias("i"), F.lit(False).alias("seed"))
+    places = stage(seeds.union(words).select("doc_id", "text_hash", "i.*", "seed"), "identifier-places")
     fresh = places.where("not seed").join(reliable_patterns(docs, places), ["word", "joint"])
     fresh = fresh.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("found"))
     same = rows["doc_id"].eqNullSafe(fresh["_id"]) & (rows["text_hash"] == fresh["_hash"])
-    return rows.join(fresh, same, "left").select("doc_id", "text_hash", *KINDS, "found")
+    return rows.join(fresh, same, "left").select(
+        "doc_id", "text_hash", *(F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(k) for k in KINDS), "found")
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
