@@ -23,6 +23,7 @@ from termspace.llm.training import sampled_texts
 BITS = 18
 GRAM = 5  # bytes of a feature, word boundaries included
 POSITIVES, UNLABELLED = 2_000, 4_000  # most documents that the model is fitted on
+CLEAR_BY, DECAY = 4.0, 1e-4  # the best of twelve pairs on inner folds of the rows that models may be fitted on
 
 # Bytes as features see them: lower case, and every run boundary of a word a space.
 _FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)], dtype=np.uint32)
@@ -55,11 +56,12 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def fit(positives: list[str], unlabelled: list[str], prior: float, rounds: int = 150, kept: int = 4_000) -> ToxicityModel:
+def fit(positives: list[str], unlabelled: list[str], prior: float, rounds: int = 150, kept: int = 4_000, clear_by: float = CLEAR_BY, decay: float = DECAY) -> ToxicityModel:
     """Fit a logistic model on hashed features by the non-negative risk estimate.
 
     Features are first screened: only the `kept` ones whose share of positive
-    documents exceeds their share of unlabelled documents most clearly stay.
+    documents exceeds their share of unlabelled documents most clearly stay, by
+    `clear_by` standard errors at least. `decay` draws the weights towards 0.
     """
     if not positives or not unlabelled:
         return ToxicityModel(np.zeros(1 << BITS, dtype=np.float32), -30.0)
@@ -71,7 +73,7 @@ def fit(positives: list[str], unlabelled: list[str], prior: float, rounds: int =
     clear = (p - u) / np.sqrt((u + 1 / n_u) / n_p + u / n_u + 1e-9)
     clear[in_p < 3] = 0
     chosen = np.argsort(-clear, kind="stable")[:kept]
-    chosen = np.sort(chosen[clear[chosen] > 4])
+    chosen = np.sort(chosen[clear[chosen] > clear_by])
     place = np.full(1 << BITS, -1)
     place[chosen] = np.arange(len(chosen))
     own = [place[s][place[s] >= 0] for s in sets]
@@ -90,7 +92,7 @@ def fit(positives: list[str], unlabelled: list[str], prior: float, rounds: int =
         else:  # the estimate overfits: step back from the clean risk alone
             g[:n_p] = prior / n_p * s[:n_p]
             g[n_p:] = -s[n_p:] / n_u
-        grad = np.append(np.bincount(columns, weights=g[row], minlength=len(chosen)) + 1e-4 * w, g.sum())
+        grad = np.append(np.bincount(columns, weights=g[row], minlength=len(chosen)) + decay * w, g.sum())
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad**2
         step = 0.1 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
         w, b = w - step[:-1], b - step[-1]

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from termspace.llm import decontamination, line_dedup, packing, personal_data, quality, repeated_spans, similarity_join, token_counts, toxicity, vector_graph
+from termspace.llm import decontamination, line_dedup, packing, personal_data, quality, repeated_spans, similarity_join, token_counts, toxicity, training, vector_graph
 from termspace.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node long, key string, position int"
@@ -167,6 +167,25 @@ def test_toxicity_learns_from_positives_and_unlabelled_text():
     assert model.score("") < 0.7 and toxicity.fit([], ["x"], 0.0).score("anything") < 0.01
 
 
+@pytest.mark.parametrize("job", [quality.document_quality, toxicity.document_toxicity])
+@pytest.mark.parametrize("labelled", [True, False])
+def test_classifiers_score_every_odd_row(spark, docs, scratch, job, labelled):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    labels = [(i, i % 2, int(i == 5), "x") for i in range(1, 13)] + [(3, None, None, None), (99, 1, 1, None)]
+    spark.createDataFrame(labels if labelled else [], "doc_id long, quality int, toxic int, text string").write.parquet(f"{scratch}/labels.parquet")
+    rows = job(spark, scratch).collect()
+    assert Counter(r["doc_id"] for r in rows) == Counter(i for i, _ in odd_texts())
+    assert all(0 <= r["score"] <= 1 and r["predicted"] in (0, 1) and r["held_out"] is not None for r in rows)
+
+
+def test_fitting_samples_hold_long_texts_within_their_size(spark):
+    texts = {i: "x" * (100_000 if i % 2 else 10) for i in range(20)} | {20: "", 21: None}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    ids = rows.selectExpr("doc_id", "1 AS label")
+    sizes = [sorted(len(t) for t, _ in training.sampled_texts(rows, ids, 50, most)) for most in (1 << 28, 350_000, 1)]
+    assert sizes[0] == [10] * 10 + [100_000] * 10 and 100_000 in sizes[1] and sum(sizes[1]) <= 350_000 and len(sizes[2]) == 1
+
+
 def test_reparameterised_questions_are_found(spark, docs, empty):
     question = "a train leaves the old station with 40 people and after the first stop it holds 40 people plus 12 more who paid 12 dollars each"
     benchmark = spark.createDataFrame([(1, question), (2, None), (3, "too short")], "item_id long, text string")
