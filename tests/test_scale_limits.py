@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -46,3 +47,25 @@ def test_streams_read_files_with_old_timestamps(spark, scratch):
     for name in os.listdir(f"{scratch}/in/old"):
         os.utime(f"{scratch}/in/old/{name}", (1_000_000_000, 1_000_000_000))
     assert read() == 9
+
+
+def test_request_texts_are_joined_without_one_crowded_task(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    log = spark.range(4000).selectExpr(
+        "id AS request_id", "elt(1 + id % 4, 'keywords', 'keywords', 'document', 'page') AS mode",
+        "if(id % 4 < 2, concat('word ', id), NULL) AS query_text", "if(id % 4 = 2, concat('/d/', id), NULL) AS doc_path",
+        "if(id % 4 = 3, concat('http://p/', id), NULL) AS page_url", "NULL :: int AS top_k")
+    documents = log.where("request_id % 8 = 2").selectExpr("doc_path AS path", "concat('text of ', doc_path) AS text")
+    pages = log.where("request_id % 8 = 3").selectExpr("page_url AS url", "concat('body of ', page_url) AS body")
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = sx.make_queries(log, documents, pages).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r["query_id"]: r["text"] for r in rows} == {
+        i: [f"word {i}", f"word {i}", f"text of /d/{i}" if i % 8 == 2 else None, f"body of http://p/{i}" if i % 8 == 3 else None][i % 4]
+        for i in range(4000)}
+    assert max(Counter(r["task"] for r in rows).values()) < 1000
