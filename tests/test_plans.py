@@ -9,7 +9,7 @@ import pytest
 
 from termspace.operators import search as sx
 from termspace.plans import corpus_jobs, search_jobs, similarity_jobs
-from termspace.plans.index_build import corpus_index
+from termspace.plans.index_build import bag_postings, corpus_index, counted_documents
 from termspace.sources import tables as src
 
 
@@ -61,3 +61,12 @@ def test_bags_written_again_replace_earlier_ones(spark, small, scratch):
     src.read_stop_terms(spark, small).write.parquet(f"{scratch}/tables/stop_terms.parquet")
     again = corpus_jobs.per_document_bags(spark, f"{scratch}/tables", out_dir=f"{scratch}/bags")
     assert {r["path"] for r in again.collect()} <= {r["path"] for r in fewer.collect()} and again.count() < before
+
+
+def test_postings_are_counted_without_a_shuffle(spark):
+    texts = [("/d/a", b"la le la LA b b"), ("/d/b", b""), ("/d/c", None), ("/d/d", b"the le")]
+    versions = spark.createDataFrame(texts, "path string, content binary").selectExpr(
+        "path", "path AS name", "'s' AS source", "timestamp'2026-01-05' AS first_listed_at", "octet_length(content) AS length", "1L AS n_listings", "content")
+    postings = bag_postings(counted_documents(versions), spark.createDataFrame([("the",)], "term string"))
+    assert "Exchange hashpartitioning" not in _plan(postings).replace("\n", " ") and "HashAggregate" not in _plan(postings)
+    assert sorted(map(tuple, postings.collect())) == [("/d/a", "la", 3), ("/d/a", "le", 1), ("/d/d", "le", 1)]
