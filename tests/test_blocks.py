@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from termspace.operators import blocks as bl
-from termspace.plans import search_jobs, similarity_jobs
+from termspace.plans import evaluation_jobs, search_jobs, similarity_jobs
 
 
 def _vectors(rows: list[dict[int, int]], idf: np.ndarray) -> pa.Table:
@@ -43,6 +43,7 @@ def test_best_breaks_ties_by_order():
 @pytest.mark.parametrize("job", [
     search_jobs.batch_search_requests,
     similarity_jobs.near_duplicate_pairs,
+    evaluation_jobs.ranking_evaluation,
 ])
 def test_no_row_for_every_shared_term(spark, small, job, monkeypatch):
     """Scores are added up inside tasks, never from one row for each term that two texts share."""
