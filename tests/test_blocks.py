@@ -44,6 +44,7 @@ def test_best_breaks_ties_by_order():
     search_jobs.batch_search_requests,
     similarity_jobs.near_duplicate_pairs,
     evaluation_jobs.ranking_evaluation,
+    search_jobs.search_stored_index,
 ])
 def test_no_row_for_every_shared_term(spark, small, job, monkeypatch):
     """Scores are added up inside tasks, never from one row for each term that two texts share."""
