@@ -8,6 +8,7 @@ import pytest
 
 from termspace.operators import blocks as bl
 from termspace.plans import evaluation_jobs, search_jobs, similarity_jobs
+from termspace.plans.index_build import corpus_index
 
 
 def _vectors(rows: list[dict[int, int]], idf: np.ndarray) -> pa.Table:
@@ -45,6 +46,7 @@ def test_best_breaks_ties_by_order():
     similarity_jobs.near_duplicate_pairs,
     evaluation_jobs.ranking_evaluation,
     search_jobs.search_stored_index,
+    similarity_jobs.similar_documents,
 ])
 def test_no_row_for_every_shared_term(spark, small, job, monkeypatch):
     """Scores are added up inside tasks, never from one row for each term that two texts share."""
@@ -53,3 +55,11 @@ def test_no_row_for_every_shared_term(spark, small, job, monkeypatch):
     monkeypatch.setattr("termspace.operators.search.score_documents", refuse)
     monkeypatch.setattr("termspace.plans.similarity_jobs.pair_scores", refuse)
     assert job(spark, small).schema
+
+
+def test_many_blocks_give_the_same_documents(spark, small, monkeypatch):
+    index = corpus_index(spark, small)
+    one = sorted(map(tuple, similarity_jobs.nearest_documents(index, 3).collect()))
+    monkeypatch.setattr(bl, "BLOCK_DOCS", 3)
+    monkeypatch.setattr(bl, "BLOCK_CELLS", 500)
+    assert one and sorted(map(tuple, similarity_jobs.nearest_documents(index, 3).collect())) == one
