@@ -9,6 +9,7 @@ import pytest
 from termspace.operators import blocks as bl
 from termspace.plans import evaluation_jobs, search_jobs, similarity_jobs
 from termspace.plans.index_build import corpus_index
+from termspace.streaming import search_stream
 
 
 def _vectors(rows: list[dict[int, int]], idf: np.ndarray) -> pa.Table:
@@ -47,6 +48,7 @@ def test_best_breaks_ties_by_order():
     evaluation_jobs.ranking_evaluation,
     search_jobs.search_stored_index,
     similarity_jobs.similar_documents,
+    search_stream.streaming_search_requests,
 ])
 def test_no_row_for_every_shared_term(spark, small, job, monkeypatch):
     """Scores are added up inside tasks, never from one row for each term that two texts share."""
