@@ -1,6 +1,7 @@
 """Token counts of whole texts, without storing any token.
 
-Texts reach Python in Arrow batches bounded by bytes. Each text is cut where a
+Texts reach Python in Arrow batches and are taken from them a few at a time, as
+the pieces of a text need many times its own memory. Each text is cut where a
 space stands between two other characters: a byte-level BPE with the usual
 word pattern never merges across such a place, so the counts of the pieces add
 up to the count of the text, however long it is. A worker keeps the counts of
@@ -13,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from termspace.llm.tables import read, whole_text
 
 SAFE_BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
 ENCODE_BYTES = 1 << 18  # characters handed to the tokenizer at once
+TEXT_BYTES = 1 << 20  # bytes of the texts whose pieces are held at once, unless one text is longer
 REMEMBERED_PIECES = 800_000  # per worker, about 100 MB
 REMEMBERED_LENGTH = 64  # longer pieces rarely come back
 
@@ -69,6 +72,14 @@ def _encode(tokenizer: object, group: list[str]) -> Iterator[tuple[str, int]]:
     return zip(group, map(len, tokenizer.encode_batch_fast(group, add_special_tokens=False)), strict=True)
 
 
+def few_at_a_time(texts: pa.Array, n_bytes: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, in lists of about TEXT_BYTES bytes."""
+    group = np.cumsum(n_bytes.to_numpy()) // TEXT_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+    for low, high in zip(edges, edges[1:]):
+        yield texts.slice(low, high - low).to_pylist()
+
+
 def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """`doc_id`, `n_bytes` (UTF-8) and `n_tokens` for each row of `docs` (`doc_id`, `text`).
 
@@ -83,7 +94,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = count_tokens(batch.column(2).to_pylist(), definition)
+            n = [count for texts in few_at_a_time(batch.column(2), batch.column(1)) for count in count_tokens(texts, definition)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.octet_length(whole_text()).cast("long").alias("n_bytes"), whole_text().alias("text"))

@@ -10,6 +10,7 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -60,6 +61,14 @@ def test_token_counts_equal_the_library(docs, empty):
     assert token_counts.token_counts(empty, path).count() == 0
 
 
+def test_tokens_are_counted_a_few_texts_at_a_time():
+    texts = ["", "a " * 300_000, "b", *["word " * 1_000] * 1_000, ""]
+    groups = list(token_counts.few_at_a_time(pa.array(texts), pa.array(map(len, texts))))
+    assert [text for group in groups for text in group] == texts
+    assert max(sum(map(len, group)) for group in groups) < token_counts.TEXT_BYTES + 5_000 + 1
+    assert list(token_counts.few_at_a_time(pa.array([], pa.string()), pa.array([], pa.int64()))) == [[]]
+
+
 def test_shared_lines_match_sql(spark, small):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{small}/documents.parquet')")
