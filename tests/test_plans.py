@@ -6,7 +6,9 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from termspace.functions import text as tx
 from termspace.operators import search as sx
 from termspace.plans import corpus_jobs, search_jobs, similarity_jobs
 from termspace.plans.index_build import bag_postings, corpus_index, counted_documents
@@ -70,3 +72,13 @@ def test_postings_are_counted_without_a_shuffle(spark):
     postings = bag_postings(counted_documents(versions), spark.createDataFrame([("the",)], "term string"))
     assert "Exchange hashpartitioning" not in _plan(postings).replace("\n", " ") and "HashAggregate" not in _plan(postings)
     assert sorted(map(tuple, postings.collect())) == [("/d/a", "la", 3), ("/d/a", "le", 1), ("/d/d", "le", 1)]
+
+
+def test_each_text_is_tokenized_once(spark, small):
+    plan = corpus_jobs.drop_short_tokens(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") + plan.count("regexp_extract_all(") == 1
+
+
+def test_long_stretches_without_terms_are_split(spark):
+    text = F.concat(F.lit("a"), F.repeat(F.lit("www"), 300_000), F.repeat(F.lit("http:7 "), 300_000), F.lit("bhttpsc"))
+    assert spark.range(1).select(tx.clean_terms(text)).first()[0] == ["a", "b", "c"]
