@@ -47,6 +47,7 @@ def test_best_breaks_ties_by_order():
     similarity_jobs.near_duplicate_pairs,
     evaluation_jobs.ranking_evaluation,
     search_jobs.search_stored_index,
+    search_jobs.score_all_documents,
     similarity_jobs.similar_documents,
     search_stream.streaming_search_requests,
 ])
