@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import glob
+import os
 import re
 
+import pytest
+
 from termspace.plans import index_jobs
 from termspace.plans.index_build import corpus_index
 
@@ -43,3 +46,13 @@ def test_each_name_has_one_ordered_histogram_file(spark, small, scratch, monkeyp
         if path in kept:
             stated[path].append((term, tf))
     assert sorted(found) == sorted(sorted(v) for v in stated.values())
+
+
+@pytest.mark.parametrize("job", [index_jobs.term_histograms])
+def test_only_sparse_counts_are_stored(spark, small, scratch, job):
+    """Zero counts are unfolded when rows are read; stored tables hold one row for each document or term."""
+    index = corpus_index(spark, small)
+    most = max(index.accepted.count(), index.term_stats.count())
+    job(spark, small, out_dir=f"{scratch}/out")
+    tables = {os.path.dirname(f).split("/name=")[0] for f in glob.glob(f"{scratch}/**/*.parquet", recursive=True)}
+    assert tables and all(spark.read.parquet(t).count() <= most for t in tables)
