@@ -48,7 +48,7 @@ def test_each_name_has_one_ordered_histogram_file(spark, small, scratch, monkeyp
     assert sorted(found) == sorted(sorted(v) for v in stated.values())
 
 
-@pytest.mark.parametrize("job", [index_jobs.term_histograms])
+@pytest.mark.parametrize("job", [index_jobs.term_histograms, index_jobs.export_term_counts_text])
 def test_only_sparse_counts_are_stored(spark, small, scratch, job):
     """Zero counts are unfolded when rows are read; stored tables hold one row for each document or term."""
     index = corpus_index(spark, small)
@@ -56,3 +56,13 @@ def test_only_sparse_counts_are_stored(spark, small, scratch, job):
     job(spark, small, out_dir=f"{scratch}/out")
     tables = {os.path.dirname(f).split("/name=")[0] for f in glob.glob(f"{scratch}/**/*.parquet", recursive=True)}
     assert tables and all(spark.read.parquet(t).count() <= most for t in tables)
+
+
+def test_large_vocabularies_give_the_same_files(spark, small, scratch, monkeypatch):
+    def files(out: str) -> dict[str, str]:
+        index_jobs.export_term_counts_text(spark, small, out_dir=out)
+        return {os.path.basename(os.path.dirname(f)): open(f).read() for f in glob.glob(f"{out}/histograms/name=*/part-*")}
+
+    joined = files(f"{scratch}/joined")
+    monkeypatch.setattr(index_jobs, "BROADCAST_ROW_LIMIT", 0)
+    assert joined and files(f"{scratch}/rows") == joined
