@@ -79,3 +79,12 @@ def test_incidence_text_rows_match_vectors(spark, small, scratch):
         row = vectors[int(fields[0])]
         present = set(row.indices)
         assert fields[1:] == ["1" if j in present else "0" for j in range(row.size)]
+
+
+def test_vocabulary_estimate_needs_no_index(spark, small, monkeypatch):
+    """Terms are counted where the texts are read: no postings are written or shuffled."""
+    def refuse(*args, **kwargs):
+        raise AssertionError("built an index")
+    monkeypatch.setattr("termspace.plans.index_build.build_index", refuse)
+    monkeypatch.setattr("termspace.plans.index_build._BUILT", {})
+    assert corpus_jobs.approximate_vocabulary_size(spark, small).count()
